@@ -13,9 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import dashboard, economics, insights, star
+from orderlake.operators import (
+    customers,
+    dashboard,
+    economics,
+    insights,
+    quality,
+    rankings,
+    regional,
+    star,
+    trends,
+)
 from orderlake.sources.lookups import read_address, read_product
-from orderlake.sources.order_log import read_order_log
+from orderlake.sources.order_log import read_order_log, read_raw_log
 
 # Fixed parameters of the reports, so results are reproducible.
 AS_OF = dt.date(2024, 12, 31)
@@ -148,3 +158,173 @@ def profit_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profit_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _star(spark, tables_dir)
     return dashboard.profit_by_province(s["dim_order"], s["dim_address"])
+
+
+# --- rankings --------------------------------------------------------------------
+
+def top_customers_by_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_customers_by_purchase(dim_order(spark, tables_dir), k=10)
+
+
+def top_customers_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_customers_by_frequency(dim_order(spark, tables_dir), k=10)
+
+
+def top_customers_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_customers_by_units(dim_order(spark, tables_dir), k=10)
+
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_products(dim_order(spark, tables_dir), k=10)
+
+
+def best_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.best_selling_products(dim_order(spark, tables_dir), k=10)
+
+
+def least_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.least_bought_products(dim_order(spark, tables_dir), product_lookup(spark, tables_dir), k=10)
+
+
+def popular_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return rankings.popular_categories(s["dim_order"], s["dim_product"])
+
+
+def rank_products_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.rank_products_in_category(typed_log(spark, tables_dir), n=3)
+
+
+# --- regional, shipping, delivery ----------------------------------------------------
+
+def purchases_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.purchases_by_region(s["dim_order"], s["dim_address"])
+
+
+def purchases_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.purchases_by_age(s["dim_order"], s["dim_customer"], AS_OF)
+
+
+def category_revenue_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.category_revenue_profit(s["dim_order"], s["dim_product"])
+
+
+def avg_ship_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.avg_ship_cost(s["dim_order"], s["dim_address"])
+
+
+def ship_cost_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.ship_cost_by_region(s["dim_order"], s["dim_address"])
+
+
+def ship_cost_profit_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.ship_cost_profit_impact(s["dim_order"], s["dim_address"], width=10000)
+
+
+def avg_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regional.avg_delivery_days(dim_order(spark, tables_dir))
+
+
+def delivery_days_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.delivery_days_by_region(s["dim_order"], s["dim_address"])
+
+
+def delivery_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.delivery_sla_breaches(s["dim_order"], s["dim_address"], max_days=3)
+
+
+def monthly_revenue_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return regional.monthly_revenue_by_province(s["dim_order"], s["dim_address"])
+
+
+def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regional.discount_effect(dim_order(spark, tables_dir))
+
+
+# --- trends ----------------------------------------------------------------------
+
+def sales_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.sales_by_period(dim_order(spark, tables_dir))
+
+
+def cumulative_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cumulative_revenue_by_day(dim_order(spark, tables_dir))
+
+
+def week_over_week_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.week_over_week_growth(dim_order(spark, tables_dir))
+
+
+# --- customers -------------------------------------------------------------------
+
+def customer_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_age_bands(dim_customer(spark, tables_dir), AS_OF)
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_rfm(dim_order(spark, tables_dir), AS_OF)
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(dim_order(spark, tables_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(dim_order(spark, tables_dir))
+
+
+def days_between_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.days_between_orders(dim_order(spark, tables_dir))
+
+
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.revenue_concentration(dim_order(spark, tables_dir))
+
+
+# --- data quality ------------------------------------------------------------------
+
+def raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_raw_log(spark, _path(tables_dir, "order_log"))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_star(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return quality.check_foreign_keys(s["dim_order"], s)
+
+
+def check_lookup_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_lookup_references(
+        typed_log(spark, tables_dir), product_lookup(spark, tables_dir), address_lookup(spark, tables_dir))
+
+
+def check_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_dependencies(typed_log(spark, tables_dir))
+
+
+def validate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_order_log(raw_log(spark, tables_dir))
+
+
+def duplicate_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_orders_report(raw_log(spark, tables_dir))
+
+
+def economics_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.economics_mismatch(typed_log(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals_report(typed_log(spark, tables_dir))
