@@ -14,10 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import (
+    approximate,
+    baskets,
     customers,
     dashboard,
     economics,
+    identity,
     insights,
+    latest,
     quality,
     rankings,
     regional,
@@ -328,3 +332,51 @@ def economics_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrivals_report(typed_log(spark, tables_dir))
+
+
+# --- baskets -----------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(dim_order(spark, tables_dir), min_baskets=2)
+
+
+def category_pairs_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.category_pairs_bought_together(typed_log(spark, tables_dir))
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(dim_order(spark, tables_dir), min_support=0.005, max_size=3)
+
+
+# --- approximate -------------------------------------------------------------------
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_daily_distinct_customers(dim_order(spark, tables_dir))
+
+
+def approx_distinct_customers_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return approximate.approx_distinct_customers_by_province(s["dim_order"], s["dim_address"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return approximate.approx_order_value_quantiles(s["dim_order"], s["dim_address"])
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_products(dim_order(spark, tables_dir))
+
+
+# --- identity and current state ------------------------------------------------------
+
+def link_customers_by_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.link_customers_by_phone(typed_log(spark, tables_dir))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_history(typed_log(spark, tables_dir))
+
+
+def upsert_orders_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest.latest_orders(typed_log(spark, tables_dir))
