@@ -272,3 +272,34 @@ SELECT rule, violations FROM (
   FROM c
 ) UNPIVOT (violations FOR rule IN ({", ".join(RULES)}))
 """
+
+QUARANTINE_ORDER_LOG_SQL = f"""
+WITH c AS (
+  SELECT *,
+    CAST(product_number * selling_price AS DECIMAL(38,4)) AS revenue_calc,
+    CAST(product_number * buying_price + ship_cost + discount * product_number * buying_price AS DECIMAL(38,4)) AS cost_calc,
+    CAST(product_number * selling_price
+         - (product_number * buying_price + ship_cost + discount * product_number * buying_price) AS DECIMAL(38,4)) AS profit_calc
+  FROM ({TYPED_LOG_SQL.replace("SELECT", "SELECT struct_pack(" + ", ".join(f"{c} := {c}" for c in ORDER_COLUMNS) + ") AS raw,", 1)}) x
+), flagged AS (
+  SELECT raw, log_date, list_filter([
+    CASE WHEN raw.order_id IS NULL OR trim(raw.order_id) = '' THEN 'missing_order_id' END,
+    CASE WHEN order_date IS NULL THEN 'bad_order_date' END,
+    CASE WHEN raw.ship_date IS NOT NULL AND ship_date IS NULL THEN 'bad_ship_date' END,
+    CASE WHEN ship_date < order_date THEN 'ship_before_order' END,
+    CASE WHEN raw.customer_id IS NULL OR trim(raw.customer_id) = '' THEN 'missing_customer_id' END,
+    CASE WHEN raw.address_id IS NULL OR trim(raw.address_id) = '' THEN 'missing_address_id' END,
+    CASE WHEN raw.product_id IS NULL OR trim(raw.product_id) = '' THEN 'missing_product_id' END,
+    CASE WHEN product_number IS NULL OR product_number NOT BETWEEN 1 AND 20 THEN 'bad_quantity' END,
+    CASE WHEN discount IS NULL OR discount NOT IN (0, 0.05, 0.10, 0.15) THEN 'bad_discount' END,
+    CASE WHEN ship_cost IS NULL OR buying_price IS NULL OR selling_price IS NULL
+              OR revenue IS NULL OR cost IS NULL OR profit IS NULL THEN 'bad_measure' END,
+    CASE WHEN raw.birth_date IS NOT NULL AND birth_date IS NULL THEN 'bad_birth_date' END,
+    CASE WHEN {_DIFF_SQL.format(s="revenue", c="revenue_calc")} OR {_DIFF_SQL.format(s="cost", c="cost_calc")}
+              OR {_DIFF_SQL.format(s="profit", c="profit_calc")} THEN 'economics_mismatch' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM c
+)
+SELECT {", ".join(f"raw.{c} AS {c}" for c in ORDER_COLUMNS)}, log_date, reasons
+FROM flagged WHERE len(reasons) > 0
+"""

@@ -28,11 +28,15 @@ from orderlake.operators import (
     star,
     trends,
 )
+from orderlake.plans import quarantine as quarantine_jobs
+from orderlake.plans import warehouse as warehouse_jobs
+from orderlake.session import scratch_folder
 from orderlake.sources.lookups import read_address, read_product
 from orderlake.sources.order_log import read_order_log, read_raw_log
 
 # Fixed parameters of the reports, so results are reproducible.
 AS_OF = dt.date(2024, 12, 31)
+DATABASE = "orderlake"
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -380,3 +384,28 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_orders_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.latest_orders(typed_log(spark, tables_dir))
+
+
+# --- warehouse jobs ------------------------------------------------------------------
+# These run their job eagerly, writing under a fresh folder of the session's
+# checkpoint root, and return the job's summary as a lazy DataFrame.
+
+def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse_jobs.load_star_schema(spark, _path(tables_dir, "order_log"), scratch_folder(spark, "warehouse"))
+
+
+def build_insight_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_folder(spark, "warehouse")
+    warehouse_jobs.load_star_schema(spark, _path(tables_dir, "order_log"), root)
+    return warehouse_jobs.build_insight_tables(spark, root, AS_OF)
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse_jobs.build_warehouse(
+        spark, _path(tables_dir, "order_log"), scratch_folder(spark, "warehouse"), DATABASE, AS_OF)
+
+
+def quarantine_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_folder(spark, "quarantine")
+    quarantine_jobs.quarantine_order_log(raw_log(spark, tables_dir), f"{out}/clean", f"{out}/quarantined")
+    return quarantine_jobs.read_quarantine(spark, f"{out}/quarantined")

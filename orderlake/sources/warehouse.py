@@ -46,21 +46,44 @@ def committed_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{table_path(root, name)}/v={version}"
 
 
-def write_table(df: DataFrame, root: str, name: str, version: str | None = None) -> str:
+def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new, not yet visible version of table ``name``; return its id."""
+    version = new_version_id()
+    if partition_by:
+        # Cluster rows by partition value so each partition folder gets few
+        # files; rebalance (unlike repartition) lets a huge partition be split.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_path(root, name)}/v={version}")
+    return version
+
+
+def commit_version(spark: SparkSession, root: str, name: str, version: str) -> str:
+    """Make ``version`` the one readers see. Returns its folder."""
+    (spark.createDataFrame([(version,)], "version string")
+     .coalesce(1).write.mode("overwrite").text(f"{table_path(root, name)}/{POINTER}"))
+    return f"{table_path(root, name)}/v={version}"
+
+
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
 
     Returns the committed folder. Spark raises if any task fails, so the
     pointer only moves after every file of the version is in place.
     """
-    version = version or new_version_id()
-    folder = f"{table_path(root, name)}/v={version}"
-    df.write.mode("errorifexists").parquet(folder)
-    spark = df.sparkSession
-    (spark.createDataFrame([(version,)], "version string")
-     .coalesce(1).write.mode("overwrite").text(f"{table_path(root, name)}/{POINTER}"))
-    return folder
+    version = write_version(df, root, name, partition_by)
+    return commit_version(df.sparkSession, root, name, version)
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: str, columns: list[str] | None = None
+                 ) -> DataFrame:
+    df = spark.read.parquet(f"{table_path(root, name)}/v={version}")
+    return df.select(*columns) if columns else df
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The committed version of a warehouse table."""
-    return spark.read.parquet(committed_path(spark, root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The committed version of a warehouse table, optionally in a column order."""
+    df = spark.read.parquet(committed_path(spark, root, name))
+    return df.select(*columns) if columns else df
