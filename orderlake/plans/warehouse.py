@@ -6,10 +6,12 @@ table is written as a new version and committed only once complete (see
 ``orderlake.sources.warehouse``), so a job that stops part-way leaves the
 previously committed tables in place and a rerun finishes the same state.
 
-Stored layout: the fact keeps its landing day as a partition column
-(``log_date``) and the insight tables are partitioned by ``report_date``.
-Readers get exactly the declared columns; the partitions let the incremental
-refresh replace single landing days and report dates.
+Stored layout: the fact keeps its landing day (``log_date``) and is
+partitioned by landing month, rows sorted by landing day inside each file, so
+the incremental refresh can replace the months it touches in place and
+row-group statistics still prune by day. Readers get exactly the declared
+columns. Dimensions and insight tables are flat: they are small next to the
+fact and always replaced as whole new versions.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from orderlake.schema import (
     INSIGHT_TABLES,
     STAR_TABLES,
 )
+from orderlake.session import checkpoint_root
 from orderlake.sources import warehouse
 from orderlake.sources.catalog import register_parquet
 from orderlake.sources.landing import read_days
@@ -46,12 +49,8 @@ TABLE_COLUMNS = {
                         "total_profit"],
     "profit_distribute": ["report_date", "category", "sub_category", "district", "age_type", "total_profit"],
 }
-PARTITIONS = {
-    "dim_order": ["log_date"],
-    "overview": ["report_date"],
-    "profit_customer": ["report_date"],
-    "profit_distribute": ["report_date"],
-}
+PARTITIONS = {"dim_order": ["landing_month"]}
+SORTS = {"dim_order": ["log_date"]}
 WAREHOUSE_TABLES = STAR_TABLES + INSIGHT_TABLES
 
 
@@ -71,10 +70,14 @@ def table_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return out
 
 
+def stored_fact(typed: DataFrame) -> DataFrame:
+    """Fact rows with their landing day and landing month, as stored."""
+    return typed.select(*FACT_COLUMNS, "log_date", F.trunc("log_date", "month").alias("landing_month"))
+
+
 def _star_frames(typed: DataFrame) -> dict[str, DataFrame]:
     frames = star.star_schema(typed)
-    # The stored fact keeps its landing day as a partition column.
-    frames["dim_order"] = typed.select(*FACT_COLUMNS, "log_date")
+    frames["dim_order"] = stored_fact(typed)
     return frames
 
 
@@ -85,7 +88,7 @@ def load_star_schema(spark: SparkSession, log_path: str, root: str) -> DataFrame
     """
     typed = read_order_log(spark, log_path)
     for name, frame in _star_frames(typed).items():
-        warehouse.write_table(frame, root, name, PARTITIONS.get(name))
+        warehouse.write_table(frame, root, name, PARTITIONS.get(name), SORTS.get(name))
     return table_counts(spark, root, STAR_TABLES)
 
 
@@ -155,12 +158,13 @@ def refresh_after_landing(
     """Fold day folders landed on or after ``cutoff`` into a built warehouse.
 
     Only the new day folders of the log are read (partition filter on
-    ``log_date``). The fact's new landing days are written by dynamic
-    partition overwrite; overview and profit_customer are recomputed for the
-    report dates the new rows fall on; profit_distribute also for the dates of
-    any fact row whose key gained a dimension row, since such a row now joins
-    once more. Dimensions are staged first and committed last, so rerunning
-    after a stop finds the same affected dates. Returns the seven
+    ``log_date``). The fact's landing months from the cutoff on are replaced
+    by dynamic partition overwrite; overview and profit_customer are recomputed only for
+    the report dates the new rows fall on, profit_distribute also for the
+    dates of any fact row whose key gained a dimension row (such a row now
+    joins once more); rows of other dates are carried over unchanged into the
+    new committed version. Dimensions are staged first and committed last, so
+    rerunning after a stop finds the same affected dates. Returns the seven
     ``table_name, row_count`` rows as read back.
     """
     new_typed = type_order_log(read_days(spark, log_root, start=cutoff))
@@ -176,10 +180,20 @@ def refresh_after_landing(
         gained = new_star[dim_name].join(old[dim_name], TABLE_COLUMNS[dim_name], "left_anti")
         gained_keys[key] = gained.select(key).filter(F.col(key).isNotNull()).distinct()
 
-    # New landing days of the fact, replaced in place (idempotent per day).
+    # Landing months from the cutoff's onward are replaced in place. The cutoff
+    # month's rows landed before the cutoff are checkpointed first, so the
+    # overwrite never reads the files it replaces; rerunning gives the same rows.
+    cutoff_day = F.lit(dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff)
     fact_folder = warehouse.committed_path(spark, root, "dim_order")
-    (new_typed.select(*FACT_COLUMNS, "log_date").hint("rebalance", "log_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(fact_folder))
+    checkpoint_root(spark)
+    earlier = (spark.read.parquet(fact_folder)
+               .filter((F.col("landing_month") == F.trunc(cutoff_day, "month")) & (F.col("log_date") < cutoff_day))
+               .select(*FACT_COLUMNS, "log_date", "landing_month")
+               .checkpoint())
+    replaced = earlier.unionByName(stored_fact(new_typed))
+    (replaced.hint("rebalance", "landing_month").sortWithinPartitions("landing_month", "log_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_month").parquet(fact_folder))
 
     fact = warehouse.read_table(spark, root, "dim_order", FACT_COLUMNS)
     new_dates = new_typed.select(report_date("order_date").alias("report_date")).distinct()
@@ -196,12 +210,12 @@ def refresh_after_landing(
     frames = insight_frames(merged_star, as_of)
     for name, dates in (("overview", new_dates), ("profit_customer", new_dates),
                         ("profit_distribute", distribute_dates)):
-        # Null-safe semi-join keeps the NULL report date group when it is affected.
-        affected = frames[name].join(dates.withColumnRenamed("report_date", "_d"),
-                                     F.col("report_date").eqNullSafe(F.col("_d")), "left_semi")
-        (affected.hint("rebalance", "report_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(warehouse.committed_path(spark, root, name)))
+        # Null-safe date match, so the NULL report date group is handled too.
+        d = dates.withColumnRenamed("report_date", "_d")
+        on = F.col("report_date").eqNullSafe(F.col("_d"))
+        kept = warehouse.read_table(spark, root, name, TABLE_COLUMNS[name]).join(d, on, "left_anti")
+        refreshed = frames[name].join(d, on, "left_semi").select(*TABLE_COLUMNS[name])
+        warehouse.write_table(kept.unionByName(refreshed), root, name)
 
     for name, version in staged.items():
         warehouse.commit_version(spark, root, name, version)

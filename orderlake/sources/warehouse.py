@@ -46,13 +46,20 @@ def committed_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{table_path(root, name)}/v={version}"
 
 
-def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new, not yet visible version of table ``name``; return its id."""
+def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                  sort_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new, not yet visible version of table ``name``; return its id.
+
+    ``sort_by`` orders rows inside each file, so Parquet row-group statistics
+    on those columns let readers skip data.
+    """
     version = new_version_id()
     if partition_by:
         # Cluster rows by partition value so each partition folder gets few
         # files; rebalance (unlike repartition) lets a huge partition be split.
         df = df.hint("rebalance", *partition_by)
+    if partition_by or sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,13 +74,14 @@ def commit_version(spark: SparkSession, root: str, name: str, version: str) -> s
     return f"{table_path(root, name)}/v={version}"
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
 
     Returns the committed folder. Spark raises if any task fails, so the
     pointer only moves after every file of the version is in place.
     """
-    version = write_version(df, root, name, partition_by)
+    version = write_version(df, root, name, partition_by, sort_by)
     return commit_version(df.sparkSession, root, name, version)
 
 
