@@ -25,7 +25,7 @@ from orderlake.operators.sql_base import (
     with_star,
 )
 from orderlake.schema import TOTAL
-from orderlake.session import checkpoint_root
+from orderlake.operators.ordering import with_global_position
 
 DAY_SECONDS = 86400
 CONCENTRATION_SHARES = (0.01, 0.1, 0.2, 0.5)
@@ -118,35 +118,18 @@ def days_between_orders(fact: DataFrame) -> DataFrame:
 def revenue_concentration(fact: DataFrame, shares=CONCENTRATION_SHARES, partitions: int | None = None) -> DataFrame:
     """Share of revenue from the top 1%, 10%, 20% and 50% of customers.
 
-    Customers are ranked by revenue (descending, ties by id) without a
-    single-partition window: they are range-partitioned in that order and
-    checkpointed with their partition number, each partition's row count and
-    revenue give its offset, and a running sum inside each partition gives
-    every customer's global position and cumulative revenue. The rows at the
-    positions ceil(share x customers) carry the answers.
+    Customers are ranked by revenue (descending, ties by id) with a
+    distributed global position and running revenue
+    (``orderlake.operators.ordering``); the rows at positions
+    ceil(share x customers) carry the answers.
     """
-    spark = fact.sparkSession
-    checkpoint_root(spark)
     per_customer = (fact.filter(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
                     .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL).alias("rev")))
     order = [F.col("rev").desc(), F.col("customer_id").asc()]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (per_customer.repartitionByRange(n, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
-    running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranked.select("_pid", F.count(F.lit(1)).over(running).alias("_pos"),
-                          F.sum("rev").over(running).alias("_run"))
-    parts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum("rev").alias("_s"))
-    # One row per partition: a window over them is tiny.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before_n"),
-                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_before_s"))
-    positions = (local.join(F.broadcast(offsets), "_pid")
-                 .select((F.col("_before_n") + F.col("_pos")).alias("customers"),
-                         (F.col("_before_s") + F.col("_run")).alias("_top_revenue")))
-    totals = ranked.agg(F.count(F.lit(1)).alias("_count"), F.sum("rev").alias("_total"))
+    positioned = with_global_position(per_customer, order, {"_top_revenue": F.col("rev")}, partitions)
+    positions = positioned.select(F.col("_position").alias("customers"), "_top_revenue")
+    totals = positioned.agg(F.count(F.lit(1)).alias("_count"), F.sum("rev").alias("_total"))
     targets = totals.select(
         F.explode(F.array(*[F.lit(Decimal(str(s))) for s in shares])).alias("_share"), "_count", "_total"
     ).select(F.col("_share").cast("double").alias("top_share"),

@@ -29,6 +29,7 @@ from orderlake.operators import (
     trends,
 )
 from orderlake.plans import quarantine as quarantine_jobs
+from orderlake.plans import synth
 from orderlake.plans import warehouse as warehouse_jobs
 from orderlake.session import scratch_folder
 from orderlake.sources.lookups import read_address, read_product
@@ -409,3 +410,9 @@ def quarantine_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_folder(spark, "quarantine")
     quarantine_jobs.quarantine_order_log(raw_log(spark, tables_dir), f"{out}/clean", f"{out}/quarantined")
     return quarantine_jobs.read_quarantine(spark, f"{out}/quarantined")
+
+
+def generate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.generate_order_log(spark, _path(tables_dir, "address"), _path(tables_dir, "product"),
+                                    scratch_folder(spark, "generated"), synth.DEFAULT_START, synth.DEFAULT_END,
+                                    seed=42)
