@@ -38,9 +38,7 @@ def _stack(df: DataFrame, names: list[str], label: str, value: str) -> DataFrame
 
 def _differs(stored: Column, calc: Column) -> Column:
     """More than TOLERANCE apart, or exactly one side NULL."""
-    both_null = stored.isNull() & calc.isNull()
-    one_null = stored.isNull() != calc.isNull()
-    return F.when(both_null, False).when(one_null, True).otherwise(F.abs(stored - calc) > F.lit(TOLERANCE))
+    return F.coalesce(F.abs(stored - calc) > F.lit(TOLERANCE), stored.isNull() != calc.isNull())
 
 
 def _economics_over_typed() -> dict[str, Column]:
