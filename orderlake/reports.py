@@ -22,6 +22,7 @@ from orderlake.operators import (
     identity,
     insights,
     latest,
+    models,
     quality,
     rankings,
     regional,
@@ -416,3 +417,25 @@ def generate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth.generate_order_log(spark, _path(tables_dir, "address"), _path(tables_dir, "product"),
                                     scratch_folder(spark, "generated"), synth.DEFAULT_START, synth.DEFAULT_END,
                                     seed=42)
+
+
+# --- learned analyses ----------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(dim_order(spark, tables_dir), AS_OF, k=4)
+
+
+def forecast_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.forecast_daily_revenue(dim_order(spark, tables_dir), horizon_days=28)
+
+
+def predict_customer_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.predict_customer_return(dim_order(spark, tables_dir), window_days=90)
+
+
+def detect_anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.detect_anomalous_days(dim_order(spark, tables_dir), weeks=8, threshold=3.0)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.recommend_products(dim_order(spark, tables_dir), k=5)
