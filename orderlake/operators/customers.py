@@ -196,3 +196,13 @@ FROM (VALUES (0.01::DOUBLE, 0.01::DECIMAL(4,2)), (0.1::DOUBLE, 0.10::DECIMAL(4,2
 per_customer AS (SELECT customer_id, coalesce(sum(revenue), 0) AS rev FROM fact
                  WHERE customer_id IS NOT NULL GROUP BY 1),
 ranked AS (SELECT rev, row_number() OVER (ORDER BY rev DESC, customer_id) AS pos FROM per_customer)""")
+
+
+_DAYS = AGE_DAYS_SQL.format(birth="birth_date", as_of="2024-12-31")
+_YEARS = AGE_YEARS_SQL.format(birth="birth_date", as_of="2024-12-31")
+AGE_DAYS365_SQL = with_star(f"SELECT customer_id, birth_date, {_DAYS} AS age_days FROM dim_customer")
+AGE_CALENDAR_SQL = with_star(f"SELECT customer_id, birth_date, {_YEARS} AS age_years FROM dim_customer")
+AGE_BAND_INSIGHT_SQL = with_star(
+    f"SELECT customer_id, birth_date, {BAND_INSIGHT_SQL.format(age=_DAYS)} AS age_type FROM dim_customer")
+AGE_BAND_DASHBOARD_SQL = with_star(
+    f"SELECT customer_id, birth_date, {BAND_DASHBOARD_SQL.format(age=_YEARS)} AS age_type FROM dim_customer")

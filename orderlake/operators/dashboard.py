@@ -145,3 +145,6 @@ PROFIT_BY_PROVINCE_SQL = with_star("""
 SELECT a.province, CAST(sum(f.profit) AS DECIMAL(38,4)) AS total_profit
 FROM fact f LEFT JOIN dim_address a ON f.address_id = a.address_id GROUP BY 1
 """)
+REPORT_DATE_SQL = with_star("SELECT order_id, order_date, CAST(order_date AS DATE) AS report_date FROM fact")
+WEEK_START_OF_ORDERS_SQL = with_star(
+    f"SELECT order_id, order_date, {WEEK_START_SQL.format(ts='order_date')} AS week_start FROM fact")

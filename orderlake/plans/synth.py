@@ -28,6 +28,7 @@ from orderlake.operators.ordering import with_global_position
 from orderlake.schema import LOG_COLUMNS
 from orderlake.sources.landing import land_days
 from orderlake.sources.lookups import read_address, read_product
+from orderlake.sources.order_log import decimal_text as _decimal_text
 from orderlake.sources.order_log import read_raw_log
 
 # First names the store's generator gives customers.
@@ -101,12 +102,6 @@ def _indexed(lookup: DataFrame, key: str) -> DataFrame:
         .drop("_position")
 
 
-def _decimal_text(c: Column) -> Column:
-    """Plain decimal text with trailing zeros dropped to one decimal place."""
-    stripped = F.regexp_replace(c.cast("string"), r"0+$", "")
-    return F.regexp_replace(stripped, r"\.$", ".0")
-
-
 def _id(base: int, index: Column, seed: int, tag: str) -> Column:
     return F.concat_ws("_", (F.lit(base) + index).cast("string"),
                        uniform(seed, tag, index, 10000, 99999).cast("string"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import (
     approximate,
@@ -32,9 +33,19 @@ from orderlake.operators import (
 from orderlake.plans import quarantine as quarantine_jobs
 from orderlake.plans import synth
 from orderlake.plans import warehouse as warehouse_jobs
+from orderlake.functions import (
+    age_calendar,
+    age_days365,
+    band_dashboard,
+    band_insight,
+    report_date,
+    week_start,
+)
 from orderlake.session import scratch_folder
 from orderlake.sources.lookups import read_address, read_product
-from orderlake.sources.order_log import read_order_log, read_raw_log
+from orderlake.sources import warehouse as storage
+from orderlake.sources.landing import land_days
+from orderlake.sources.order_log import encode_order_log, read_order_log, read_raw_log
 
 # Fixed parameters of the reports, so results are reproducible.
 AS_OF = dt.date(2024, 12, 31)
@@ -439,3 +450,129 @@ def detect_anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.recommend_products(dim_order(spark, tables_dir), k=5)
+
+
+# --- building blocks: scans, sinks, typing and calendar functions --------------------
+
+def scan_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed log as text, every row."""
+    return raw_log(spark, tables_dir)
+
+
+def scan_golden_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact written to a warehouse and read back by name."""
+    root = scratch_folder(spark, "warehouse")
+    warehouse_jobs.load_star_schema(spark, _path(tables_dir, "order_log"), root)
+    return storage.read_table(spark, root, "dim_order", warehouse_jobs.TABLE_COLUMNS["dim_order"])
+
+
+def encode_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed log laid out again as landed text."""
+    return encode_order_log(typed_log(spark, tables_dir))
+
+
+def write_daily_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log landed as one folder per day, read back."""
+    root = scratch_folder(spark, "landing")
+    land_days(raw_log(spark, tables_dir), root)
+    return read_raw_log(spark, root)
+
+
+def write_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension written twice as a warehouse table; the second write replaces the first."""
+    root = scratch_folder(spark, "warehouse")
+    products = dim_product(spark, tables_dir)
+    storage.write_table(products.limit(1), root, "dim_product")
+    storage.write_table(products, root, "dim_product")
+    return storage.read_table(spark, root, "dim_product")
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_log(spark, tables_dir).select("order_id", "log_date", "order_date", "ship_date", "birth_date")
+
+
+def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_log(spark, tables_dir).select(
+        "order_id", "log_date", "ship_cost", "buying_price", "selling_price", "product_number", "revenue", "cost",
+        "discount", "profit")
+
+
+def report_date_of_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = dim_order(spark, tables_dir)
+    return fact.select("order_id", "order_date", report_date("order_date").alias("report_date"))
+
+
+def week_start_of_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = dim_order(spark, tables_dir)
+    return fact.select("order_id", "order_date", week_start("order_date").alias("week_start"))
+
+
+def _customers_with(spark: SparkSession, tables_dir: str, value, name: str) -> DataFrame:
+    return dim_customer(spark, tables_dir).select("customer_id", "birth_date", value.alias(name))
+
+
+def age_days365_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers_with(spark, tables_dir, age_days365("birth_date", AS_OF), "age_days")
+
+
+def age_calendar_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers_with(spark, tables_dir, age_calendar("birth_date", AS_OF), "age_years")
+
+
+def age_band_insight_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers_with(spark, tables_dir, band_insight(age_days365("birth_date", AS_OF)), "age_type")
+
+
+def age_band_dashboard_of_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers_with(spark, tables_dir, band_dashboard(age_calendar("birth_date", AS_OF)), "age_type")
+
+
+# --- generator steps, over the given lookups ----------------------------------------------
+
+def _order_day_range(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date]:
+    days = dim_order(spark, tables_dir).agg(F.min(report_date("order_date")), F.max(report_date("order_date")))
+    first, last = days.first()
+    return (first, last) if first else (synth.DEFAULT_START, synth.DEFAULT_END)
+
+
+def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day from the log's first to its last order day."""
+    first, last = _order_day_range(spark, tables_dir)
+    return synth.date_spine(spark, first, last)
+
+
+def daily_order_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.order_slots(date_spine(spark, tables_dir), seed=42)
+
+
+def assign_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.assign_customers(daily_order_slots(spark, tables_dir), seed=42)
+
+
+def synth_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A synthetic month of orders drawn from the given lookups (not landed)."""
+    return synth.synth_order_log(spark, address_lookup(spark, tables_dir), product_lookup(spark, tables_dir),
+                                 synth.DEFAULT_START, synth.DEFAULT_END, seed=42)
+
+
+def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth_order_log(spark, tables_dir).select("order_id", "customer_id", "log_date")
+
+
+def sample_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth_order_log(spark, tables_dir).select(
+        "order_id", "product_id", "category", "sub_category", "product_name", "buying_price", "selling_price",
+        "address_id", "province", "district", "ward", "ship_cost")
+
+
+def synth_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth_order_log(spark, tables_dir).select(
+        "customer_id", "customer_name", "birth_date", "phone_number", "address_id", "ship_cost").distinct()
+
+
+def synth_order_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth_order_log(spark, tables_dir).select("order_id", "order_date", "ship_date", "log_date")
+
+
+def synth_quantity_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth_order_log(spark, tables_dir).select("order_id", "product_number", "discount")

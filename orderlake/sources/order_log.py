@@ -54,6 +54,36 @@ def type_order_log(raw: DataFrame) -> DataFrame:
     return raw.select(*[expr.alias(name) for name, expr in typed_columns().items()])
 
 
+def decimal_text(c) -> object:
+    """Plain decimal text with trailing zeros dropped to one decimal place (``125000.0``)."""
+    stripped = F.regexp_replace(c.cast("string"), r"0+$", "")
+    return F.regexp_replace(stripped, r"\.$", ".0")
+
+
+def encode_order_log(typed: DataFrame) -> DataFrame:
+    """Lay typed orders out as the landed text columns, in landing order.
+
+    Times print as ``yyyy-MM-dd HH:mm:ss`` and dates as ``yyyy-MM-dd`` (plain
+    casts, which unlike ``date_format`` never move a time-zone gap), decimals
+    as plain text without trailing zeros, quantities as integers. Reading the
+    result back with ``type_order_log`` gives the same values.
+    """
+    exprs = []
+    for name in LOG_COLUMNS:
+        kind = TYPED_COLUMN_TYPES.get(name)
+        col = F.col(name)
+        if name == "log_date" or kind is None:
+            exprs.append(col)
+        elif name == "ship_cost":
+            exprs.append(F.when(col == F.floor(col), col.cast("long").cast("string"))
+                         .otherwise(decimal_text(col)).alias(name))
+        elif name in ("order_date", "ship_date", "birth_date", "product_number"):
+            exprs.append(col.cast("string").alias(name))
+        else:
+            exprs.append(decimal_text(col).alias(name))
+    return typed.select(*exprs)
+
+
 def read_order_log(spark: SparkSession, path: str) -> DataFrame:
     """The typed log: every landed row, typed, repeats kept."""
     return type_order_log(read_raw_log(spark, path))

@@ -238,3 +238,11 @@ def test_approximate_quantiles_within_rank_bounds(spark, medium_tables):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and any(abs(k - q * n) <= slack for k in ranks)
+
+
+def test_encoding_round_trips_through_typing(spark):
+    import os
+    from orderlake.sources.order_log import encode_order_log, read_order_log, type_order_log
+    typed = read_order_log(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "order_log.parquet"))
+    again = type_order_log(encode_order_log(typed))
+    assert normalize(again.collect()) == normalize(typed.collect())
