@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import data_dir
 from orderlake import reports
 
 
@@ -40,3 +41,37 @@ def test_filters_on_landing_day_prune_folders(spark, tmp_path, small_tables):
     land_days(read_raw_log(spark, f"{small_tables}/order_log.parquet"), root)
     plan = _plan(read_days(spark, root, start="2024-06-01", end="2024-06-30"))
     assert "PartitionFilters: [isnotnull(log_date" in plan
+
+
+def test_hot_customer_partition_is_split_across_tasks(spark, tmp_path):
+    """The walk-in account's join partition is split by adaptive skew handling.
+
+    Broadcasts are switched off and thresholds lowered so the small test log
+    behaves like a large one; the log is landed as day files, so the fact has
+    many map tasks along which the hot partition can be split.
+    """
+    from orderlake.operators import dashboard, star
+    from orderlake.sources.landing import land_days
+    from orderlake.sources.order_log import read_order_log, read_raw_log
+    root = str(tmp_path / "landing")
+    land_days(read_raw_log(spark, f"{data_dir('sf0.1')}/order_log.parquet"), root)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        s = star.star_schema(read_order_log(spark, root))
+        df = dashboard.profit_by_age(s["dim_order"], s["dim_customer"], "2024-12-31")
+        df.collect()
+        plan = _plan(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
