@@ -75,3 +75,21 @@ def test_hot_customer_partition_is_split_across_tasks(spark, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+@pytest.mark.parametrize("name", ["read_order_log_report", "overview", "business_by_week", "avg_delivery_days",
+                                  "customer_age_bands", "validate_order_log", "sales_by_period"])
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name):
+    import os
+    from conftest import normalize
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    baseline = normalize(getattr(reports, name)(spark, odd).collect())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        other = normalize(getattr(reports, name)(spark, odd).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert other == baseline
