@@ -156,3 +156,30 @@ def test_streams_survive_a_restart(spark):
     groups = ingest.current_profit_customer(spark, f"{out}/pc")
     assert normalize(groups.collect()) == normalize(insights.profit_customer(fact).collect())
     assert normalize(ingest.overview_from_groups(groups).collect()) == normalize(insights.overview(fact).collect())
+
+
+def test_quarantine_puts_every_row_in_exactly_one_output(spark):
+    from orderlake.plans.quarantine import quarantine_order_log
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "order_log.parquet")
+    raw = read_raw_log(spark, odd)
+    out = _scratch()
+    quarantine_order_log(raw, f"{out}/clean", f"{out}/bad")
+    clean, bad = spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/bad")
+    assert clean.count() + bad.count() == raw.count()
+    assert bad.filter(F.size("reasons") == 0).count() == 0
+    assert [f.dataType.simpleString() for f in clean.schema.fields if f.name == "revenue"] == ["decimal(20,4)"]
+
+
+def test_generator_rerun_replaces_only_its_days(spark, small_tables):
+    from orderlake.plans import synth
+    landing = _scratch()
+    address, product = f"{small_tables}/address.parquet", f"{small_tables}/product.parquet"
+    synth.generate_order_log(spark, address, product, landing, dt.date(2024, 4, 1), dt.date(2024, 4, 10), seed=1)
+    before = _file_digests(landing)
+    synth.generate_order_log(spark, address, product, landing, dt.date(2024, 4, 4), dt.date(2024, 4, 5), seed=2)
+    after = _file_digests(landing)
+    rerun_days = ("log_date=2024-04-04", "log_date=2024-04-05")
+    kept = [p for p in before if not p.startswith(rerun_days)]
+    assert kept and all(after.get(p) == before[p] for p in kept)
+    assert all(p not in before for p in after if p.startswith(rerun_days))
+    assert read_raw_log(spark, landing).select("log_date").distinct().count() == 10
