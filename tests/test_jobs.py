@@ -183,3 +183,19 @@ def test_generator_rerun_replaces_only_its_days(spark, small_tables):
     assert kept and all(after.get(p) == before[p] for p in kept)
     assert all(p not in before for p in after if p.startswith(rerun_days))
     assert read_raw_log(spark, landing).select("log_date").distinct().count() == 10
+
+
+def test_history_merge_handles_a_late_row_inside_a_version(spark):
+    from orderlake.operators.identity import customer_history
+    from orderlake.plans.history import merge_history_days
+    rows = [raw_row(o) for o in ORDERS]
+    # c1 lands on 04-09 with an order from 04-07 05:00 under another phone, inside its first version.
+    late = raw_row(ORDERS[0], order_id="o8", order_date="2024-04-07 05:00:00", phone_number="0922222222",
+                   log_date=dt.date(2024, 4, 9))
+    landing, table = _scratch(), _scratch()
+    land_days(raw_log(spark, rows + [late]), landing)
+    merge_history_days(spark, landing, table, end=dt.date(2024, 4, 8))
+    merged = merge_history_days(spark, landing, table, start=dt.date(2024, 4, 9))
+    expected = customer_history(type_order_log(read_raw_log(spark, landing)))
+    assert normalize(merged.collect()) == normalize(expected.collect())
+    assert merged.filter(F.col("customer_id") == "c1").count() == 3
