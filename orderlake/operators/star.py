@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.sql_base import with_star
 from orderlake.schema import (
@@ -64,21 +65,33 @@ def star_schema(typed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, dimension: str, how: str = "left") -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, dimension: str, how: str = "left", salt: int = 1
+                   ) -> DataFrame:
     """Attach one dimension's attributes to each fact row.
 
     ``dimension`` is ``address``, ``product`` or ``customer``. A NULL key
     matches nothing. With ``how="left"`` an unmatched row is kept once with
     NULL attributes; with ``how="inner"`` it is dropped. A key with several
     dimension rows repeats the fact row once per match.
+
+    ``salt > 1`` spreads every key over ``salt`` join partitions: each fact
+    row takes a salt value from a hash of the whole row and each dimension
+    row is copied once per salt value, so a hot key is joined by ``salt``
+    tasks instead of one. Results are identical; the dimension side grows
+    ``salt`` times. Use it where adaptive skew splitting cannot apply, such
+    as a fact read by a single task or a session with adaptive execution off.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     key, attributes = DIMENSIONS[dimension]
     # Rename the dimension key so the fact keeps its own column unchanged.
     right = dim.select(dim[key].alias("_dim_key"), *attributes)
-    joined = fact.join(right, fact[key] == right["_dim_key"], how)
-    return joined.drop("_dim_key")
+    if salt <= 1:
+        return fact.join(right, fact[key] == right["_dim_key"], how).drop("_dim_key")
+    salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt)))
+    copies = right.withColumn("_dim_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    on = (salted[key] == copies["_dim_key"]) & (salted["_salt"] == copies["_dim_salt"])
+    return salted.join(copies, on, how).drop("_dim_key", "_salt", "_dim_salt")
 
 
 def enrich(
@@ -86,22 +99,23 @@ def enrich(
     dims: dict[str, DataFrame],
     how: str = "left",
     dimensions: Iterable[str] = ("address", "product", "customer"),
+    salt: int = 1,
 ) -> DataFrame:
     """Fact rows with the attributes of the chosen dimensions.
 
     ``dims`` maps ``address``/``product``/``customer`` (or the star table
-    names) to dimension DataFrames.
+    names) to dimension DataFrames; ``salt`` is passed to each join.
     """
     out = fact
     for name in dimensions:
         dim = dims.get(name, dims.get(f"dim_{name}"))
-        out = join_dimension(out, dim, name, how)
+        out = join_dimension(out, dim, name, how, salt)
     return out
 
 
-def star_join(star: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+def star_join(star: dict[str, DataFrame], how: str = "inner", salt: int = 1) -> DataFrame:
     """The fact enriched with all three dimensions, in the enriched column order."""
-    return enrich(star["dim_order"], star, how).select(*ENRICHED_COLUMNS)
+    return enrich(star["dim_order"], star, how, salt=salt).select(*ENRICHED_COLUMNS)
 
 
 _STAR_JOIN_SELECT = """

@@ -93,3 +93,14 @@ def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert other == baseline
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_star_join_gives_the_same_rows(spark, how):
+    import os
+    from conftest import normalize
+    from orderlake.operators import star
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    s = star.star_schema(reports.typed_log(spark, odd))
+    plain = normalize(star.star_join(s, how).collect())
+    assert normalize(star.star_join(s, how, salt=7).collect()) == plain
