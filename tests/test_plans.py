@@ -30,8 +30,9 @@ def test_top_k_is_taken_per_task(spark, small_tables):
     assert "TakeOrderedAndProject" in _plan(reports.top_products(spark, small_tables))
 
 
-def test_top_n_per_group_limits_before_the_shuffle(spark, small_tables):
-    assert "WindowGroupLimit" in _plan(reports.rank_products_in_category(spark, small_tables))
+@pytest.mark.parametrize("name", ["rank_products_in_category", "upsert_orders_latest"])
+def test_top_n_per_group_limits_before_the_shuffle(spark, small_tables, name):
+    assert "WindowGroupLimit" in _plan(getattr(reports, name)(spark, small_tables))
 
 
 def test_filters_on_landing_day_prune_folders(spark, tmp_path, small_tables):
