@@ -97,11 +97,11 @@ def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_star_join_gives_the_same_rows(spark, how):
-    import os
+def test_salted_star_join_gives_the_same_rows(spark, small_tables, how):
     from conftest import normalize
     from orderlake.operators import star
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    s = star.star_schema(reports.typed_log(spark, odd))
+    s = star.star_schema(reports.typed_log(spark, small_tables))
+    # The small tables hold keys with several dimension rows, so multiplicity is exercised too.
+    assert s["dim_customer"].count() > s["dim_customer"].select("customer_id").distinct().count()
     plain = normalize(star.star_join(s, how).collect())
     assert normalize(star.star_join(s, how, salt=7).collect()) == plain
