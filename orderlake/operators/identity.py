@@ -65,7 +65,17 @@ def customer_history(typed: DataFrame) -> DataFrame:
     attrs = [F.col(a) for a in ATTRIBUTES]
     order = [F.col("order_date").asc(), F.col("order_id").asc_nulls_first()] + [a.asc_nulls_first() for a in attrs]
     rows = (typed.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-            .select("customer_id", "order_date", "order_id", *ATTRIBUTES).distinct()
+            .select("customer_id", "order_date", "order_id", *ATTRIBUTES).distinct())
+    # A second in which a customer landed only one attribute tuple is one row
+    # for run detection: keep its first order id. Seconds with several tuples
+    # keep every row, as runs may interleave there. A day then holds at most
+    # 86,400 rows for an account whose attributes do not change.
+    per_tuple = (rows.groupBy("customer_id", "order_date", *ATTRIBUTES)
+                 .agg(F.min(F.struct(F.col("order_id").isNotNull(), "order_id"))["order_id"].alias("order_id")))
+    tuples = per_tuple.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_tuples"))
+    single = per_tuple.join(tuples.filter(F.col("_tuples") == 1), ["customer_id", "order_date"]).drop("_tuples")
+    mixed = rows.join(tuples.filter(F.col("_tuples") > 1), ["customer_id", "order_date"], "left_semi")
+    rows = (single.unionByName(mixed)
             .withColumn("_day", F.to_date("order_date"))
             .withColumn("_v", F.struct(*attrs)))
     in_day = Window.partitionBy("customer_id", "_day").orderBy(*order)
