@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from orderlake.session import scratch_folder
 
@@ -46,3 +50,41 @@ def text_slices(column: pa.Array, most_bytes: int) -> list[tuple[int, int]]:
         ranges.append((start, end))
         start = end
     return ranges
+
+
+def with_text_columns(
+    docs: DataFrame,
+    compute: Callable[[pa.Array], list[pa.Array]],
+    fields: list[StructField],
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """``docs`` with the columns ``fields``, which ``compute`` derives from each batch of whole texts.
+
+    An input column named like a new one gives way to it. ``keep`` limits the
+    input columns that are returned.
+    """
+    docs = docs.drop(*[field.name for field in fields])
+    kept = [name for name in docs.columns if keep is None or name in keep]
+    names = kept + [field.name for field in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(batch.schema.get_field_index(name)) for name in kept]
+            yield pa.RecordBatch.from_arrays(columns + compute(batch.column(batch.schema.get_field_index("text"))), names)
+
+    return docs.mapInArrow(run, StructType([docs.schema[name] for name in kept] + fields))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> DataFrame:
+    """Up to ``rows`` documents (doc_id, text, label) to learn from, drawn by a hash of their ids.
+
+    Rows without an id, text or label are passed over, and so are texts longer
+    than ``max_chars``, which bounds the sample's size. An id with several
+    labels counts with the highest.
+    """
+    known = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max(label).alias("label")))
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
+    chosen = (texts.select("doc_id").distinct().join(known, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
