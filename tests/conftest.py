@@ -1,26 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB checks.
-
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and
-``sf0.1``; it has no default, so a missing setting fails loudly.
-"""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.session import RECOMMENDED_CONF
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_checks import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -50,44 +38,3 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return data_dir("sf0.01")
-
-
-def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB with views order_log, address and product."""
-    con = duckdb.connect()
-    for name in ("order_log", "address", "product"):
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6) if abs(value) < 1e6 else float(f"{value:.9g}")
-    if isinstance(value, decimal.Decimal):
-        return value.normalize() if value != 0 else decimal.Decimal(0)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(spark_df, expected_rows, columns: list[str] | None = None):
-    """The DataFrame holds exactly ``expected_rows`` as a multiset."""
-    if columns is not None:
-        assert spark_df.columns == columns
-    got = normalize(spark_df.collect())
-    want = normalize(expected_rows)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatches, f"{len(mismatches)} differing rows, first: {mismatches[:3]}"

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, normalize
+from table_checks import duck_rows, normalize
 from orderlake.operators import approximate, baskets, customers, identity, latest
 from orderlake.operators.approximate import (
     EXACT_DAILY_DISTINCT_CUSTOMERS_SQL,

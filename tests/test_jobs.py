@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import normalize
+from table_checks import normalize
 from fixture import ORDERS, raw_log, raw_row
 from orderlake.operators import insights, star
 from orderlake.plans import warehouse

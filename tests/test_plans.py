@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from orderlake import reports
 
 
@@ -82,7 +82,7 @@ def test_hot_customer_partition_is_split_across_tasks(spark, tmp_path):
                                   "customer_age_bands", "validate_order_log", "sales_by_period"])
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name):
     import os
-    from conftest import normalize
+    from table_checks import normalize
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     baseline = normalize(getattr(reports, name)(spark, odd).collect())
     before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
@@ -98,7 +98,7 @@ def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_star_join_gives_the_same_rows(spark, small_tables, how):
-    from conftest import normalize
+    from table_checks import normalize
     from orderlake.operators import star
     s = star.star_schema(reports.typed_log(spark, small_tables))
     # The small tables hold keys with several dimension rows, so multiplicity is exercised too.
