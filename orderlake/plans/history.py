@@ -33,14 +33,15 @@ def merge_history_days(
 ) -> DataFrame:
     """Merge the landed days in ``[start, end]`` into the customer history; return it."""
     landed = read_raw_log(spark, log_root)
-    if warehouse.committed_version(spark, root, TABLE) is None:
+    if not warehouse.require_table_before(spark, root, TABLE, start):
         merged = customer_history(type_order_log(landed.filter(_up_to(end))))
     else:
         new_days = type_order_log(read_days(spark, log_root, start, end))
         touched = (new_days.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
                    .select("customer_id").distinct())
         kept = warehouse.read_table(spark, root, TABLE).join(touched, "customer_id", "left_anti")
-        rows = type_order_log(landed.filter(_up_to(end)).join(touched, "customer_id", "left_semi"))
+        # All landed rows, also later ones: a re-merged early day must not cut a history short.
+        rows = type_order_log(landed.join(touched, "customer_id", "left_semi"))
         merged = kept.unionByName(customer_history(rows))
     warehouse.write_table(merged, root, TABLE)
     return warehouse.read_table(spark, root, TABLE)

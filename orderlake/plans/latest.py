@@ -30,7 +30,7 @@ def merge_landed_days(
 ) -> DataFrame:
     """Merge the landed days in ``[start, end]`` into the current-orders table; return it."""
     landed = type_order_log(read_days(spark, log_root, start, end))
-    if warehouse.committed_version(spark, root, TABLE) is None:
+    if not warehouse.require_table_before(spark, root, TABLE, start):
         merged = latest_orders(landed)
     else:
         merged = merge_latest(warehouse.read_table(spark, root, TABLE), landed)

@@ -1,11 +1,11 @@
 """Warehouse tables with all-or-nothing replacement.
 
 Each table lives under ``root/<name>/`` as immutable version folders
-(``v=<run id>``) plus a one-line pointer, ``_committed``, naming the version
-readers should see. A write first fills a new version folder and only then
-moves the pointer, so a job stopped part-way leaves the previous version in
-place and its own partial folder unreferenced: nobody reads half a table. A
-rerun writes a fresh version and commits it. Older versions are left for the
+(``v=<run id>``) plus a list of commits, ``_committed``, whose latest entry names
+the version readers should see. A write first fills a new version folder and
+only then appends its entry; no entry is ever replaced. So a job stopped at any
+point leaves the previous version in place and its own folder unreferenced:
+nobody reads half a table. A rerun writes a fresh version and commits it. Older versions are left for the
 operator to expire; this module never deletes data it did not write in the
 same call.
 """
@@ -15,8 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_committed"
+_COMMIT = "number long, version string"
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,16 +29,22 @@ def new_version_id() -> str:
     return uuid.uuid4().hex
 
 
+def _latest_commit(spark: SparkSession, root: str, name: str) -> tuple[int, str | None]:
+    """The number and version of the latest commit; (0, None) if the table was never committed.
+
+    A list of commits that exists but cannot be read raises.
+    """
+    commits = f"{table_path(root, name)}/{POINTER}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(commits)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0, None
+    latest = spark.read.schema(_COMMIT).json(commits).orderBy(F.desc("number"), F.desc("version")).first()
+    return (latest["number"], latest["version"]) if latest else (0, None)
+
+
 def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The committed version id of a table, or None if it was never committed."""
-    pointer = f"{table_path(root, name)}/{POINTER}"
-    try:
-        row = spark.read.text(pointer).first()
-    except Exception as err:  # the pointer does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return row[0].strip() if row else None
+    return _latest_commit(spark, root, name)[1]
 
 
 def committed_path(spark: SparkSession, root: str, name: str) -> str:
@@ -69,8 +77,9 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
 
 def commit_version(spark: SparkSession, root: str, name: str, version: str) -> str:
     """Make ``version`` the one readers see. Returns its folder."""
-    (spark.createDataFrame([(version,)], "version string")
-     .coalesce(1).write.mode("overwrite").text(f"{table_path(root, name)}/{POINTER}"))
+    number = _latest_commit(spark, root, name)[0] + 1
+    (spark.createDataFrame([(number, version)], _COMMIT)
+     .coalesce(1).write.mode("append").json(f"{table_path(root, name)}/{POINTER}"))
     return f"{table_path(root, name)}/v={version}"
 
 
@@ -78,8 +87,8 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
                 sort_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it.
 
-    Returns the committed folder. Spark raises if any task fails, so the
-    pointer only moves after every file of the version is in place.
+    Returns the committed folder. Spark raises if any task fails, so a
+    version is only committed once all its files are in place.
     """
     version = write_version(df, root, name, partition_by, sort_by)
     return commit_version(df.sparkSession, root, name, version)
@@ -95,3 +104,14 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     """The committed version of a warehouse table, optionally in a column order."""
     df = spark.read.parquet(committed_path(spark, root, name))
     return df.select(*columns) if columns else df
+
+
+def require_table_before(spark: SparkSession, root: str, name: str, start: object) -> bool:
+    """Whether table ``name`` exists; a merge that begins at ``start`` may not begin a new table.
+
+    Earlier days would be missing from it.
+    """
+    exists = committed_version(spark, root, name) is not None
+    if not exists and start is not None:
+        raise ValueError(f"table {name!r} has no committed version under {root}; merge all landed days first, without a start")
+    return exists

@@ -7,6 +7,7 @@ import hashlib
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import normalize
@@ -199,3 +200,22 @@ def test_history_merge_handles_a_late_row_inside_a_version(spark):
     expected = customer_history(type_order_log(read_raw_log(spark, landing)))
     assert normalize(merged.collect()) == normalize(expected.collect())
     assert merged.filter(F.col("customer_id") == "c1").count() == 3
+
+
+def test_a_failed_commit_keeps_the_previous_table(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    storage.write_table(spark.range(3), root, "numbers")
+    version = storage.write_version(spark.range(5), root, "numbers")
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            storage.commit_version(spark, root, "numbers", version)
+    assert storage.read_table(spark, root, "numbers").count() == 3
+    storage.commit_version(spark, root, "numbers", version)
+    assert storage.read_table(spark, root, "numbers").count() == 5
+
+
+def test_a_merge_with_a_start_needs_a_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="no committed version"):
+        storage.require_table_before(spark, str(tmp_path), "current_orders", "2023-01-05")
+    assert storage.require_table_before(spark, str(tmp_path), "current_orders", None) is False
