@@ -35,7 +35,7 @@ from orderlake.schema import (
 )
 from orderlake.session import checkpoint_root
 from orderlake.sources import warehouse
-from orderlake.sources.catalog import register_parquet
+from orderlake.sources.catalog import register_view
 from orderlake.sources.landing import read_days
 from orderlake.sources.order_log import read_order_log, type_order_log
 
@@ -109,11 +109,14 @@ def build_insight_tables(spark: SparkSession, root: str, as_of: dt.date | str |
 
 
 def register_warehouse(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Register the seven committed tables by name; counts read through the names."""
+    """Register the seven committed tables by name; counts read through the names.
+
+    Each name is a view with the table's declared columns, so columns that only
+    serve the stored layout stay out of sight.
+    """
     parts = []
     for name in WAREHOUSE_TABLES:
-        path = warehouse.committed_path(spark, root, name)
-        register_parquet(spark, database, name, path, partition_by=PARTITIONS.get(name))
+        register_view(spark, database, name, warehouse.committed_path(spark, root, name), TABLE_COLUMNS[name])
         parts.append(spark.table(f"`{database}`.`{name}`").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     out = parts[0]
@@ -152,6 +155,7 @@ def refresh_after_landing(
     spark: SparkSession,
     log_root: str,
     root: str,
+    database: str,
     cutoff: dt.date | str,
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
@@ -164,8 +168,9 @@ def refresh_after_landing(
     dates of any fact row whose key gained a dimension row (such a row now
     joins once more); rows of other dates are carried over unchanged into the
     new committed version. Dimensions are staged first and committed last, so
-    rerunning after a stop finds the same affected dates. Returns the seven
-    ``table_name, row_count`` rows as read back.
+    rerunning after a stop finds the same affected dates. The names in
+    ``database`` are moved to the new versions last. Returns the seven
+    ``table_name, row_count`` rows as read through these names.
     """
     new_typed = type_order_log(read_days(spark, log_root, start=cutoff))
     old = read_star(spark, root)
@@ -219,7 +224,7 @@ def refresh_after_landing(
 
     for name, version in staged.items():
         warehouse.commit_version(spark, root, name, version)
-    return table_counts(spark, root, WAREHOUSE_TABLES)
+    return register_warehouse(spark, root, database)
 
 
 _DISTRIBUTE_GROUPS_SQL = """

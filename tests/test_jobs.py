@@ -58,7 +58,7 @@ def test_build_warehouse_registers_complete_tables(spark):
     assert counts == {name: len(rows) for name, rows in expected.items()}
     for name, rows in expected.items():
         assert _table_rows(spark, root, name) == rows
-    assert spark.table("store_test.overview").count() == len(expected["overview"])
+        assert spark.table(f"store_test.{name}").columns == warehouse.TABLE_COLUMNS[name]
     again = {r.table_name: r.row_count for r in
              warehouse.build_warehouse(spark, log_path, root, "store_test", AS_OF).collect()}
     assert again == counts
@@ -87,12 +87,15 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     root = _scratch()
     warehouse.build_warehouse(spark, landing, root, "store_incremental", AS_OF)
     land_days(log.filter(F.col("log_date") >= F.lit(cutoff)), landing)
-    warehouse.refresh_after_landing(spark, landing, root, cutoff, AS_OF).collect()
+    warehouse.refresh_after_landing(spark, landing, root, "store_incremental", cutoff, AS_OF).collect()
     expected = _expected(spark, landing)
     for name, rows in expected.items():
         assert _table_rows(spark, root, name) == rows, name
+        shown = spark.table(f"store_incremental.{name}")
+        assert shown.columns == warehouse.TABLE_COLUMNS[name]
+        assert normalize(shown.collect()) == rows, name
     # Running the same refresh again changes nothing.
-    warehouse.refresh_after_landing(spark, landing, root, cutoff, AS_OF).collect()
+    warehouse.refresh_after_landing(spark, landing, root, "store_incremental", cutoff, AS_OF).collect()
     for name, rows in expected.items():
         assert _table_rows(spark, root, name) == rows, name
 
