@@ -79,8 +79,9 @@ def customer_totals(fact: DataFrame, ordered: bool = False) -> DataFrame:
 
 
 def profit_by_category(fact: DataFrame, products: DataFrame, ordered: bool = False) -> DataFrame:
-    """Profit per (category, sub_category), orphans in a NULL group."""
-    joined = join_dimension(fact.select("product_id", "profit"), products, "product", "left")
+    """Profit per (category, sub_category), orphans in a NULL group; summed by product before the join."""
+    per_product = fact.groupBy("product_id").agg(F.sum("profit").alias("profit"))
+    joined = join_dimension(per_product, products, "product", "left")
     out = joined.groupBy("category", "sub_category").agg(total("profit"))
     if ordered:
         out = out.orderBy(F.col("category").asc_nulls_last(), F.col("sub_category").asc_nulls_last())
@@ -90,8 +91,9 @@ def profit_by_category(fact: DataFrame, products: DataFrame, ordered: bool = Fal
 def profit_by_age(
     fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF, ordered: bool = False
 ) -> DataFrame:
-    """Profit per dashboard age band of completed years; unknown -> oldest band."""
-    joined = join_dimension(fact.select("customer_id", "profit"), customers, "customer", "left")
+    """Profit per dashboard age band of completed years; unknown -> oldest band. Summed by customer before the join."""
+    per_customer = fact.groupBy("customer_id").agg(F.sum("profit").alias("profit"))
+    joined = join_dimension(per_customer, customers, "customer", "left")
     out = (joined.groupBy(band_dashboard(age_calendar("birth_date", as_of)).alias("age_type"))
            .agg(total("profit")))
     return out.orderBy(F.col("age_type").asc_nulls_last()) if ordered else out

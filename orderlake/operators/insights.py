@@ -6,7 +6,7 @@
 * ``profit_distribute``: profit per day, category, sub-category, district and
   insight age band, over fact rows whose keys all find dimension rows.
 
-All three are single hash aggregations: Spark combines rows map-side before
+All three are hash aggregations: Spark combines rows map-side before
 the shuffle, so a hot day or customer costs one partial row per task. The
 exact distinct count is planned as a second aggregation keyed by
 (day, customer), again partially combined. No result is sorted: row order is
@@ -24,7 +24,7 @@ from orderlake.functions.ages import age_days365, band_insight
 from orderlake.functions.calendar import report_date
 from orderlake.operators.aggregates import total
 from orderlake.operators.sql_base import AGE_DAYS_SQL, BAND_INSIGHT_SQL, with_star
-from orderlake.operators.star import enrich
+from orderlake.operators.star import enrich, join_dimension
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
@@ -56,22 +56,18 @@ def profit_distribute(star: dict[str, DataFrame], as_of: dt.date | str | None =
     several dimension rows multiplies. Age is days/365 truncated, banded on
     half-open ranges; a NULL birth date gives a NULL band. Districts group by
     name alone.
+
+    Addresses and products are small lookups and are joined first. Profit is then
+    summed per customer before the join with the customers, which grow with the
+    log, so a busy account brings one row per day and group instead of all its orders.
     """
-    fact = star["dim_order"].select("order_date", "customer_id", "address_id", "product_id", "profit")
-    dims = {
-        "address": star["dim_address"].select("address_id", "province", "district", "ward", "ship_cost"),
-        "product": star["dim_product"],
-        "customer": star["dim_customer"],
-    }
-    joined = enrich(fact, dims, how="inner")
-    return (
-        joined.groupBy(
-            report_date("order_date").alias("report_date"),
-            "category", "sub_category", "district",
-            band_insight(age_days365("birth_date", as_of)).alias("age_type"),
-        )
-        .agg(total("profit"))
-    )
+    fact = star["dim_order"].select(report_date("order_date").alias("report_date"), "customer_id", "address_id", "product_id", "profit")
+    groups = ["report_date", "category", "sub_category", "district"]
+    per_customer = (enrich(fact, star, "inner", ["address", "product"])
+                    .groupBy(*groups, "customer_id").agg(F.sum("profit").alias("profit")))
+    return (join_dimension(per_customer, star["dim_customer"], "customer", "inner")
+            .groupBy(*groups, band_insight(age_days365("birth_date", as_of)).alias("age_type"))
+            .agg(total("profit")))
 
 
 OVERVIEW_SQL = with_star("""

@@ -177,13 +177,17 @@ def check_dependencies(typed: DataFrame) -> DataFrame:
 
 
 def duplicate_orders_report(raw: DataFrame) -> DataFrame:
-    """Order ids landed more than once: rows, distinct versions, first/last day."""
+    """Order ids landed more than once: rows, distinct versions, first/last day.
+
+    Ids are counted first, from their column alone. Only rows of repeated ids
+    are then shuffled whole to compare their versions.
+    """
+    repeated = raw.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 AND order_id IS NOT NULL")
     version = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    return (raw.filter(F.col("order_id").isNotNull())
+    return (raw.join(repeated, "order_id", "left_semi")
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(version).alias("versions"),
-                 F.min("log_date").alias("first_log_date"), F.max("log_date").alias("last_log_date"))
-            .filter(F.col("rows") > 1))
+                 F.min("log_date").alias("first_log_date"), F.max("log_date").alias("last_log_date")))
 
 
 def late_arrivals_report(typed: DataFrame) -> DataFrame:

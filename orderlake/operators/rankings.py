@@ -87,8 +87,9 @@ def least_bought_products(fact: DataFrame, catalog: DataFrame, k: int = 10) -> D
 
 def popular_categories(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Units and order counts per category, ranked by units (ties share a rank)."""
-    joined = join_dimension(fact.select("product_id", "product_number"), products, "product", "left")
-    per_category = joined.groupBy("category").agg(units(), F.count(F.lit(1)).alias("orders"))
+    per_product = fact.groupBy("product_id").agg(units(alias="product_number"), F.count(F.lit(1)).alias("orders"))
+    joined = join_dimension(per_product, products, "product", "left")
+    per_category = joined.groupBy("category").agg(units(), F.sum("orders").alias("orders"))
     # One row per category: a small result, ranked in a single partition.
     rank = F.rank().over(Window.orderBy(F.col("units").desc_nulls_last())).cast("int")
     return per_category.select("category", "units", "orders", rank.alias("rank"))

@@ -1,7 +1,8 @@
 """Regional, shipping, delivery and category analyses.
 
 Each analysis left-joins the fact to one dimension, keeping orders whose key
-finds nothing in a NULL group, and aggregates. Delivery time is measured in
+finds nothing in a NULL group, and aggregates. Where sums allow it, the fact is
+first summed by the join key. Delivery time is measured in
 whole seconds and divided by 86400 only at the end, so means are exact
 ratios of integer sums rather than sums of rounded doubles.
 """
@@ -33,17 +34,20 @@ def purchases_by_region(fact: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def purchases_by_age(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """Per half-open band of completed years (NULL age its own band)."""
-    joined = join_dimension(fact.select("customer_id", "product_number", "revenue"),
-                            customers, "customer", "left")
+    """Per half-open band of completed years (NULL age its own band); summed by customer before the join."""
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), units(alias="product_number"),
+        F.sum("revenue").alias("revenue"), F.count("revenue").alias("priced"))
+    joined = join_dimension(per_customer, customers, "customer", "left")
     return joined.groupBy(band_insight(age_calendar("birth_date", as_of)).alias("age_type")).agg(
-        F.count(F.lit(1)).alias("orders"), units(), total("revenue"),
-        ratio(F.sum("revenue"), F.count("revenue")).alias("avg_order_value"),
+        F.sum("orders").alias("orders"), units(), total("revenue"),
+        ratio(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"),
     )
 
 
 def category_revenue_profit(fact: DataFrame, products: DataFrame) -> DataFrame:
-    joined = join_dimension(fact.select("product_id", "revenue", "profit"), products, "product", "left")
+    per_product = fact.groupBy("product_id").agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    joined = join_dimension(per_product, products, "product", "left")
     return joined.groupBy("category").agg(total("revenue"), total("profit"))
 
 

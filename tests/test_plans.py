@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from table_checks import data_dir
 from orderlake import reports
+from orderlake.operators import dashboard, insights, regional, star
 
 
 def _plan(df) -> str:
@@ -51,7 +54,6 @@ def test_hot_customer_partition_is_split_across_tasks(spark, tmp_path):
     behaves like a large one; the log is landed as day files, so the fact has
     many map tasks along which the hot partition can be split.
     """
-    from orderlake.operators import dashboard, star
     from orderlake.sources.landing import land_days
     from orderlake.sources.order_log import read_order_log, read_raw_log
     root = str(tmp_path / "landing")
@@ -66,7 +68,7 @@ def test_hot_customer_partition_is_split_across_tasks(spark, tmp_path):
         for k, v in settings.items():
             spark.conf.set(k, v)
         s = star.star_schema(read_order_log(spark, root))
-        df = dashboard.profit_by_age(s["dim_order"], s["dim_customer"], "2024-12-31")
+        df = star.join_dimension(s["dim_order"], s["dim_customer"], "customer").agg(F.sum("profit"), F.count("birth_date"))
         df.collect()
         plan = _plan(df)
     finally:
@@ -105,3 +107,13 @@ def test_salted_star_join_gives_the_same_rows(spark, small_tables, how):
     assert s["dim_customer"].count() > s["dim_customer"].select("customer_id").distinct().count()
     plain = normalize(star.star_join(s, how).collect())
     assert normalize(star.star_join(s, how, salt=7).collect()) == plain
+
+
+def test_orders_are_summed_before_the_join_with_customers(spark, small_tables):
+    s = star.star_schema(reports.typed_log(spark, small_tables))
+    for df in (dashboard.profit_by_age(s["dim_order"], s["dim_customer"], "2024-12-31"),
+               regional.purchases_by_age(s["dim_order"], s["dim_customer"], "2024-12-31"),
+               insights.profit_distribute(s, "2024-12-31")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        after_join = plan[plan.index("Join "):]
+        assert "sum(profit" in after_join or "sum(revenue" in after_join
