@@ -4,14 +4,12 @@ Every landed row is checked once against the twelve rules of the raw log's
 column dictionary. Rows breaking none are written typed, exactly as the
 typed log reader produces them; the others are written with their original
 text and the list of rules they break. Each input row lands in exactly one
-of the two outputs. The flagged rows are persisted (memory, spilling to
-disk) so the two writes share one pass over the log; a lost executor's
-cached blocks are recomputed from the scan.
+of the two outputs. The rules look at single rows, so each output is one scan
+with a filter; nothing is shuffled or cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +19,12 @@ from orderlake.schema import LOG_COLUMNS, ORDER_COLUMNS
 
 def quarantine_order_log(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean typed rows to ``clean_path`` and rejected rows to ``quarantine_path``."""
-    flagged = quarantine_reasons(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = flagged.filter(F.size("reasons") == 0).select(
-            *[F.col(f"t_{c}").alias(c) for c in ORDER_COLUMNS], "log_date")
-        rejected = flagged.filter(F.size("reasons") > 0).select(*LOG_COLUMNS, "reasons")
-        clean.write.mode("errorifexists").parquet(clean_path)
-        rejected.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        flagged.unpersist()
+    flagged = quarantine_reasons(raw)
+    clean = flagged.filter(F.size("reasons") == 0).select(
+        *[F.col(f"t_{c}").alias(c) for c in ORDER_COLUMNS], "log_date")
+    rejected = flagged.filter(F.size("reasons") > 0).select(*LOG_COLUMNS, "reasons")
+    clean.write.mode("errorifexists").parquet(clean_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
