@@ -541,24 +541,12 @@ def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth.date_spine(spark, first, last)
 
 
-def daily_order_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return synth.order_slots(date_spine(spark, tables_dir), seed=42)
-
-
-def assign_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return synth.assign_customers(daily_order_slots(spark, tables_dir), seed=42)
-
-
 def synth_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A synthetic month of orders drawn from the given lookups (not landed)."""
     return synth.synth_order_log(spark, address_lookup(spark, tables_dir), product_lookup(spark, tables_dir),
                                  synth.DEFAULT_START, synth.DEFAULT_END, seed=42)
 
 
-def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return synth_order_log(spark, tables_dir).select("order_id", "customer_id", "log_date")
-
-
 def sample_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth_order_log(spark, tables_dir).select(
         "order_id", "product_id", "category", "sub_category", "product_name", "buying_price", "selling_price",
@@ -568,11 +556,3 @@ def sample_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def synth_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth_order_log(spark, tables_dir).select(
         "customer_id", "customer_name", "birth_date", "phone_number", "address_id", "ship_cost").distinct()
-
-
-def synth_order_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return synth_order_log(spark, tables_dir).select("order_id", "order_date", "ship_date", "log_date")
-
-
-def synth_quantity_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return synth_order_log(spark, tables_dir).select("order_id", "product_number", "discount")
