@@ -246,3 +246,23 @@ def test_encoding_round_trips_through_typing(spark):
     typed = read_order_log(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "order_log.parquet"))
     again = type_order_log(encode_order_log(typed))
     assert normalize(again.collect()) == normalize(typed.collect())
+
+
+def test_pairs_of_a_large_basket_are_made_by_several_tasks(spark):
+    # Made-up orders: one customer buys 1,500 products in a day, another two of them.
+    rows = spark.range(1500).selectExpr("'busy' AS customer_id", "id").unionAll(spark.range(2).selectExpr("'small'", "id"))
+    orders = rows.selectExpr("customer_id", "timestamp'2024-04-07 10:00:00' AS order_date", "format_string('p%04d', id) AS product_id")
+    pairs = baskets._pairs(baskets.basket_items(orders, "product_id"))
+    busy = pairs.filter("customer_id = 'busy'")
+    assert busy.count() == busy.select("_a", "_b").distinct().count() == 1500 * 1499 // 2
+    settings = "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    before = [spark.conf.get(name) for name in settings]
+    try:
+        for name, value in zip(settings, ("false", "-1")):
+            spark.conf.set(name, value)
+        assert busy.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        for name, value in zip(settings, before):
+            spark.conf.set(name, value)
+    together = baskets.products_bought_together(orders).collect()
+    assert [tuple(row) for row in together] == [("p0000", "p0001", 2)]
