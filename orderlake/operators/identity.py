@@ -102,24 +102,6 @@ def customer_history(typed: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_customer_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fold newly landed typed rows into an existing history table.
-
-    Customers without new rows keep their versions unchanged. For the others,
-    each existing version is replayed as a row at its ``valid_from`` together
-    with the new rows, and the runs are found again: a new tuple opens a
-    version and closes the previous one, an unchanged tuple changes nothing.
-    """
-    touched = new_rows.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    kept = history.join(touched, "customer_id", "left_anti")
-    replay = (history.join(touched, "customer_id", "left_semi")
-              .select("customer_id", F.col("valid_from").alias("order_date"), F.lit(None).cast("string")
-                      .alias("order_id"), *ATTRIBUTES))
-    fresh = new_rows.select("customer_id", "order_date", "order_id", *ATTRIBUTES)
-    rebuilt = customer_history(replay.unionByName(fresh))
-    return kept.unionByName(rebuilt)
-
-
 LINK_CUSTOMERS_BY_PHONE_SQL = with_star("""
 SELECT n.customer_id, coalesce(min(r.y), n.customer_id) AS group_id,
        CAST(greatest(count(DISTINCT r.y), 1) AS BIGINT) AS group_size

@@ -72,7 +72,7 @@ def test_link_customers_matches_union_find(spark):
     assert got == expected
 
 
-def test_customer_history_runs_and_merge(spark):
+def test_customer_history_runs(spark):
     t = dt.datetime
     base = [
         {"customer_id": "c1", "order_id": "o1", "order_date": t(2024, 1, 1, 9), "customer_name": "An",
@@ -95,10 +95,6 @@ def test_customer_history_runs_and_merge(spark):
         ("c1", 3, "1", t(2024, 1, 3, 9), None, True),
         ("c2", 1, None, t(2024, 1, 1, 9), None, True),
     ]
-    new = [{"customer_id": "c2", "order_id": "o7", "order_date": t(2024, 2, 1, 9), "customer_name": "BO"}]
-    merged = identity.merge_customer_history(hist, _typed(spark, new))
-    full = identity.customer_history(_typed(spark, base + new))
-    assert normalize(merged.collect()) == normalize(full.collect())
 
 
 def test_frequent_sets_match_brute_force(spark):
