@@ -3,9 +3,10 @@
 A fingerprint is a sum of wide vectors hashed from a text's paragraphs, modulo
 powers of two. Its first part adds up 128-bit hashes of whole paragraphs, so equal
 multisets of paragraphs, and only those, have equal fingerprints. In the second
-part a paragraph's vector is itself the sum of 64 random bits for each run of up to
-four words; how well two such sums agree tells how many runs two texts share. Adding
-or removing a paragraph adds or subtracts its vector, without the other paragraphs.
+part a paragraph's vector is itself the sum of 64 random bits for the run of up to
+four words that starts at each of its words; how well two such sums agree tells how
+many runs two texts share. A word more or less changes only the runs it stands in.
+Adding or removing a paragraph adds or subtracts its vector, without the other paragraphs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_RUNS = r"(?:[^\s]+[^\S\n]*){1,4}"
+# Matches before each word without using it up, so that runs overlap.
+_RUNS = r"(?<!\S)(?=(\S++(?:[^\S\n]++\S++){0,3}+))"
 _SUMS = 32
 _LOW = 0xFFFFFFFF
 _LANE = 1 << 16
@@ -41,10 +43,9 @@ def fingerprint_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     # Computed before the explosion, or Spark would repeat it for every run.
-    wholes = texts.select(*keys, _whole_paragraphs(text).alias("whole"), F.regexp_extract_all(text, F.lit(_RUNS), 0).alias("runs"))
-    runs = wholes.select(*keys, "whole", F.explode_outer("runs").alias("run"))
-    bits = F.when(F.col("run").isNotNull(), F.xxhash64(F.rtrim("run")))
-    sums = (runs.select(*keys, "whole", bits.alias("bits")).groupBy(*keys, "whole")
+    runs = F.transform(F.regexp_extract_all(text, F.lit(_RUNS), 1), lambda run: F.xxhash64(run))
+    wholes = texts.select(*keys, _whole_paragraphs(text).alias("whole"), runs.alias("runs"))
+    sums = (wholes.select(*keys, "whole", F.explode_outer("runs").alias("bits")).groupBy(*keys, "whole")
             .agg(F.count("bits").alias("n"), *[
                 F.coalesce(F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit((1 << 32) + 1))), F.lit(0)).alias(f"s{i}") for i in range(_SUMS)]))
     counts = F.array(*[part for i in range(_SUMS) for part in (F.col(f"s{i}").bitwiseAND(F.lit(_LOW)), F.shiftright(f"s{i}", 32))])

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.fingerprints import fingerprint_edits
+from orderlake.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness
 from orderlake.llm.mixing import fit_rates, mix_documents, repeat_by_rate
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import best_fit, pack_documents
@@ -99,6 +99,15 @@ def test_fingerprints_follow_the_paragraphs(spark):
     assert last["edited_sha256"] == hashlib.sha256(b"z").hexdigest()
 
 
+def test_likeness_survives_a_word_in_front(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(words[:200] + words[201:])), (4, " ".join(f"v{i}" for i in range(400)))]
+    lanes = fingerprint_texts(spark.createDataFrame(texts, DOCS), ["doc_id"]).select("doc_id", "lanes")
+    one = lanes.filter("doc_id = 1").select(F.col("lanes").alias("first"))
+    near = {r["doc_id"]: r["near"] for r in lanes.crossJoin(one).select("doc_id", likeness("first", "lanes").alias("near")).collect()}
+    assert near[1] == 1 and near[2] > 0.9 and near[3] > 0.9 and near[4] < 0.5
+
+
 def test_rates_meet_the_targets(spark):
     draw = random.Random(2)
     rows = [(i, float(draw.randint(1, 100)), p, 1 - p) for i in range(400) for p in [draw.random() ** 3]]
