@@ -3,7 +3,8 @@
 Rules judge the urls they fit. For all others, personalised PageRank carries
 trust from hosts with allowed pages along links, and distrust from hosts with
 blocked pages against them: who links to blocked hosts is suspect. A host whose
-distrust outweighs its trust is blocked.
+distrust outweighs its trust is blocked. That includes the hosts of blocked pages
+themselves, whether or not any host links to another.
 """
 
 from __future__ import annotations
@@ -78,22 +79,21 @@ def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str]) ->
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url, html).
 
     A rule such as ``example.net/en/`` fits the host, its subdomains, and paths
-    that start like its own; the longest fitting rule decides. A url without a
-    host fits none and is allowed, and so is a host that neither trust nor
-    distrust reaches.
+    that start like its own; the longest fitting rule decides. Pages that no rule
+    fits are blocked if their host has more distrust than trust, which a host also
+    gets from its own ruled pages. A url without a host is allowed, and so is a
+    host that neither trust nor distrust reaches.
     """
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
               .withColumn("rule", _fitting([*block, *allow]))
               .withColumn("ruled", F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")))
     links = stored(host_links(pages.select(url_host(F.col("url")).alias("host"), "html")), "host-links")
-    if links.isEmpty():
-        return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit("allow")).alias("verdict"))
     into = links.groupBy("target").agg(F.sum("weight").alias("total"))
     reverse = stored(links.join(into, "target").select(
         F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("total")).alias("weight")), "host-links")
     trust = spread(links, stored(_seeds(judged, "allow"), "seeds")).withColumnRenamed("rank", "trust")
     distrust = spread(reverse, stored(_seeds(judged, "block"), "seeds")).withColumnRenamed("rank", "distrust")
-    suspects = (distrust.join(trust, "host", "left")
-                .filter(F.col("distrust") > F.coalesce("trust", F.lit(0.0))).select("host", F.lit("block").alias("spread")))
+    suspects = stored(distrust.join(trust, "host", "left")
+                      .filter(F.col("distrust") > F.coalesce("trust", F.lit(0.0))).select("host", F.lit("block").alias("spread")), "suspects")
     return (judged.join(suspects, "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", "spread", F.lit("allow")).alias("verdict")))

@@ -83,6 +83,15 @@ def test_url_rules_and_spread(spark):
     assert rows[6][2:] == (None, "block") and rows[7][2:] == (None, "allow") and rows[8][2:] == (None, "allow")
 
 
+def test_hosts_of_blocked_pages_are_judged_alike_with_and_without_links(spark):
+    pages = [(1, "http://a.com/bad/1", None), (2, "http://a.com/other", None), (3, "http://b.com/good/1", None), (4, "http://b.com/other", None),
+             (5, "http://c.com/", None)]
+    linked = [*pages, (6, "http://d.com/", '<a href="http://e.com/">')]
+    for rows in (pages, linked):
+        found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), ["a.com/bad/"], ["b.com/good/"]).collect()
+        assert {r["page_id"]: r["verdict"] for r in found if r["page_id"] < 6} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
 def test_fingerprints_follow_the_paragraphs(spark):
     draw = random.Random(5)
     line = lambda: " ".join(draw.choices("abcdefghij", k=9))
