@@ -20,9 +20,9 @@ from orderlake.llm.toxicity import score_toxicity, train_toxicity
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as empty texts; label the rest that lack one."""
-    found = identify_languages(docs, train_languages(docs)).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without any letter; label the rest that lack a language, unless there was none to learn."""
+    found = identify_languages(docs.filter(F.col("text").rlike(r"\p{L}")), train_languages(docs))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

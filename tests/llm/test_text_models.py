@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from orderlake.llm.languages import identify_languages, train_languages
 from orderlake.llm.quality import score_quality, train_quality
 from orderlake.llm.toxicity import score_toxicity, train_toxicity
@@ -42,6 +43,15 @@ def test_no_language_to_learn(spark, odd):
     assert {row["lang_pred"] for row in identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    kind = "doc_id long, text string, lang string"
+    unlabelled = [(1, "the house", None), (2, "das Haus", None), (3, None, None), (4, "12 !!", None)]
+    long = [(1, "the weather " * 2000, "en"), (2, "das wetter " * 2000, "de"), (3, "", "en")]
+    for rows in (unlabelled, long):
+        kept = keep_known_languages(spark, spark.createDataFrame(rows, kind), "").collect()
+        assert sorted(map(tuple, kept)) == rows[:2]
+
+
 def test_quality_separates_shouting_from_prose(spark, odd):
     good, bad = _texts("en", 80, 0), [(i, t.upper().replace(" ", "!! ")) for i, t in _texts("en", 80, 500)]
     labels = spark.createDataFrame([(i, int(i < 500)) for i, _ in good + bad], "doc_id long, quality int")
