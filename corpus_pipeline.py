@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from orderlake.llm.languages import UNDETERMINED, identify_languages, train_languages
 from orderlake.llm.mixing import mix_documents, repeat_by_rate
 from orderlake.llm.packing import pack_documents
-from orderlake.llm.queries import TOXIC_FROM
+from orderlake.llm.queries import TOKENIZER_VERSION, TOXIC_FROM
 from orderlake.llm.similar_documents import similar_groups
 from orderlake.llm.tables import stored
+from orderlake.llm.token_totals import count_tokens
 from orderlake.llm.tokens import default_tokenizer
 from orderlake.llm.toxicity import score_toxicity, train_toxicity
 
@@ -40,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def raise_small_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small languages so that these gain weight; none is dropped."""
-    return repeat_by_rate(mix_documents(docs, docs, "lang")).select(*docs.columns)
+    tokens = count_tokens(docs, default_tokenizer(), TOKENIZER_VERSION)
+    return repeat_by_rate(mix_documents(docs, docs, "lang", tokens)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import labelled_sample, stored
@@ -42,17 +42,26 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, rows: int =
     ]).fit(sample)
 
 
-def domain_posteriors(docs: DataFrame, model: PipelineModel | None, size: Column) -> tuple[DataFrame, list[str]]:
-    """(doc_id, tokens, p0, p1, ...) for every row of ``docs``, and the domains in that order."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), size.cast("double").alias("tokens"))
+def domain_posteriors(docs: DataFrame, model: PipelineModel | None, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(doc_id, tokens, p0, p1, ...) for every row of ``docs``, and the domains in that order.
+
+    ``tokens`` (doc_id, tokens) holds the documents' sizes; rows that share an id share their mean.
+    """
+    sizes = tokens.groupBy(F.col("doc_id").alias("_id")).agg(F.avg("tokens").alias("tokens"))
+
+    def sized(scored: DataFrame, shares: list[str]) -> DataFrame:
+        return stored(scored.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+                      .select("doc_id", F.coalesce("tokens", F.lit(0.0)).alias("tokens"), *shares), "posteriors")
+
     if model is None:
-        return stored(texts.select("doc_id", "tokens", F.lit(1.0).alias("p0")), "posteriors"), ["all"]
+        return sized(docs.select("doc_id", F.lit(1.0).alias("p0")), ["p0"]), ["all"]
     domains = list(model.stages[0].labels)
-    scored = texts
+    scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for stage in model.stages[1:]:
         scored = stage.transform(scored)
-    scored = scored.select("doc_id", "tokens", vector_to_array("_posterior").alias("p"))
-    return stored(scored.select("doc_id", "tokens", *[F.col("p")[i].alias(f"p{i}") for i in range(len(domains))]), "posteriors"), domains
+    shares = [f"p{i}" for i in range(len(domains))]
+    scored = scored.select("doc_id", vector_to_array("_posterior").alias("p"))
+    return sized(scored.select("doc_id", *[F.col("p")[i].alias(share) for i, share in enumerate(shares)]), shares), domains
 
 
 def fit_rates(posteriors: DataFrame, weights: list[float]) -> DataFrame:
@@ -88,14 +97,14 @@ def evened_weights(posteriors: DataFrame, domains: int, power: float = 0.7) -> t
     return weights, max([found / total / weight for found, weight in zip(own, weights) if weight > 0], default=1.0)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, domain: str, power: float = 0.7) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, domain: str, tokens: DataFrame, power: float = 0.7) -> DataFrame:
     """``docs`` with ``rate``: how often each document should occur so that small domains gain weight.
 
-    Targets are the domains' own shares raised to ``power``, and the corpus grows
-    until the largest domain keeps all its tokens. Null texts and ids are
+    Targets are the domains' own shares of ``tokens`` (doc_id, tokens) raised to
+    ``power``, and the corpus grows until the largest domain keeps all its tokens. Null texts and ids are
     rated like any other; rows that share an id share the mean of their rates.
     """
-    posteriors, domains = domain_posteriors(docs, train_domains(docs, labelled, domain), F.length(F.coalesce("text", F.lit(""))) + 1)
+    posteriors, domains = domain_posteriors(docs, train_domains(docs, labelled, domain), tokens)
     weights, growth = evened_weights(posteriors, len(domains), power)
     rates = (fit_rates(posteriors, weights).groupBy(F.col("doc_id").alias("_id"))
              .agg((F.avg("rate") * growth).alias("rate"), *[F.avg(f"p{i}").alias(f"_p{i}") for i in range(len(domains))]))

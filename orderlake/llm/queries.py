@@ -20,6 +20,7 @@ from orderlake.session import scratch_folder
 
 BLOCKED_URLS = ["net/", "example.com/de/"]
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
+TOKENIZER_VERSION = "word_bpe_49k"
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 
@@ -59,7 +60,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to repeat each document so that small language domains gain weight."""
     docs = _table(spark, tables_dir, "documents")
-    return mix_documents(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang").select("doc_id", "rate", "domains")
+    tokens = count_tokens(docs, default_tokenizer(), TOKENIZER_VERSION)
+    return mix_documents(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", tokens).select("doc_id", "rate", "domains")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens by source and language, from a first load of all documents."""
     store = scratch_folder(spark, "token-totals")
-    counts = count_tokens(_table(spark, tables_dir, "documents"), default_tokenizer(), "word_bpe_49k")
+    counts = count_tokens(_table(spark, tables_dir, "documents"), default_tokenizer(), TOKENIZER_VERSION)
     first_load = counts.withColumn("before", F.lit(None).cast("long")).withColumnRenamed("tokens", "after")
     commit_changes(first_load, store, "first-load")
     return token_totals(spark, store)

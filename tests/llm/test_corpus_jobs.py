@@ -129,11 +129,19 @@ def test_rates_meet_the_targets(spark):
 def test_mixture_drops_nothing(spark):
     rows = [(i, "the house of this" if i % 4 else "das haus von dem", "en" if i % 4 else "de", "kept") for i in range(60)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rate string").withColumnRenamed("rate", "tokens")
-    repeated = repeat_by_rate(mix_documents(docs, docs, "lang"))
+    repeated = repeat_by_rate(mix_documents(docs, docs, "lang", docs.select("doc_id", F.lit(4).alias("tokens"))))
     assert repeated.columns == docs.columns
     assert {r["doc_id"] for r in repeated.collect()} == {r[0] for r in rows}
 
 
+def test_mixture_meets_shares_of_tokens(spark):
+    rows = [(i, "the house of this" if i % 2 else "das haus von dem", "en" if i % 2 else "de", 4 if i % 2 else 12) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, size long")
+    mixed = mix_documents(docs, docs, "lang", docs.select("doc_id", F.col("size").alias("tokens"))).toPandas()
+    held = (mixed["rate"] * mixed["size"]).groupby(mixed["lang"]).sum()
+    assert abs(held["de"] / held.sum() - 0.75**0.7 / (0.75**0.7 + 0.25**0.7)) < 5e-3
+
+
 def test_totals_follow_changes_once(spark):
     store = scratch_folder(spark, "totals")
     kind = "source string, lang string, tokenizer string, before long, after long"
