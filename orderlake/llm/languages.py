@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from orderlake.llm.tables import labelled_sample, text_buffer, with_text_columns
+from orderlake.llm.tables import sample_of_each, text_buffer, with_text_columns
 
 UNDETERMINED = "und"
 # Presence says little once a passage is long enough to hold every run, so texts are read in passages.
@@ -77,8 +77,8 @@ def _passages(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 def train_languages(
     docs: DataFrame, rows: int = 2000, max_chars: int = 20_000, landmarks: int = 300, ridge: float = 0.1
 ) -> LanguageModel:
-    """Learn from up to ``rows`` documents of ``docs`` (doc_id, text, lang) of at most ``max_chars`` characters."""
-    sample = labelled_sample(docs, docs, "lang", rows, max_chars).orderBy("doc_id").toPandas()
+    """Learn every language of ``docs`` (doc_id, text, lang) from about ``rows`` of them, up to ``max_chars`` characters each."""
+    sample = sample_of_each(docs, docs, "lang", rows, max_chars).orderBy("doc_id").toPandas()
     languages = sorted(set(sample["label"]))
     passages, owner = _passages(pa.array(sample["text"], pa.string()))
     if not passages:

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import labelled_sample, stored
+from orderlake.llm.tables import sample_of_each, stored
 
 _TERMS = 1 << 12
 # Steps between two written tables of rates, and the largest gap to a target weight that counts as met.
@@ -24,25 +24,28 @@ CLOSE = 1e-3
 MOST_STEPS = 80
 
 
-def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, rows: int = 4000, max_chars: int = 20_000) -> PipelineModel | None:
-    """A classifier of texts into the values of ``domain`` in ``labelled`` (doc_id, domain).
+def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, rows: int = 4000, max_chars: int = 20_000) -> tuple[PipelineModel, dict[str, float]] | None:
+    """A classifier of texts into all values of ``domain`` in ``labelled`` (doc_id, domain), and a weight for each.
 
-    Learns from up to ``rows`` documents of at most ``max_chars`` characters;
-    None if they hold fewer than two domains.
+    Learns from about ``rows`` documents, up to ``max_chars`` characters each, in
+    which small domains are overrepresented; the weights undo that. None if
+    there are fewer than two domains.
     """
-    sample = stored(labelled_sample(docs, labelled, domain, rows, max_chars).withColumn("label", F.col("label").cast("string")), "labelled")
-    if sample.select("label").distinct().count() < 2:
+    sample = stored(sample_of_each(docs, labelled, domain, rows, max_chars).withColumn("label", F.col("label").cast("string")), "labelled")
+    weights = {row["label"]: row["weight"] for row in sample.groupBy("label").agg(F.max("weight").alias("weight")).collect()}
+    if len(weights) < 2:
         return None
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="_domain", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\s.,]+"),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=_TERMS),
         Normalizer(inputCol="_counts", outputCol="_terms"),
         LogisticRegression(featuresCol="_terms", labelCol="_domain", probabilityCol="_posterior", maxIter=25, regParam=1e-4),
-    ]).fit(sample)
+    ]).fit(sample.drop("weight"))
+    return model, weights
 
 
-def domain_posteriors(docs: DataFrame, model: PipelineModel | None, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
+def domain_posteriors(docs: DataFrame, trained: tuple[PipelineModel, dict[str, float]] | None, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
     """(doc_id, tokens, p0, p1, ...) for every row of ``docs``, and the domains in that order.
 
     ``tokens`` (doc_id, tokens) holds the documents' sizes; rows that share an id share their mean.
@@ -53,15 +56,18 @@ def domain_posteriors(docs: DataFrame, model: PipelineModel | None, tokens: Data
         return stored(scored.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
                       .select("doc_id", F.coalesce("tokens", F.lit(0.0)).alias("tokens"), *shares), "posteriors")
 
-    if model is None:
+    if trained is None:
         return sized(docs.select("doc_id", F.lit(1.0).alias("p0")), ["p0"]), ["all"]
+    model, weights = trained
     domains = list(model.stages[0].labels)
     scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for stage in model.stages[1:]:
         scored = stage.transform(scored)
     shares = [f"p{i}" for i in range(len(domains))]
     scored = scored.select("doc_id", vector_to_array("_posterior").alias("p"))
-    return sized(scored.select("doc_id", *[F.col("p")[i].alias(share) for i, share in enumerate(shares)]), shares), domains
+    scored = scored.select("doc_id", *[(F.col("p")[i] * weights[name]).alias(share) for i, (share, name) in enumerate(zip(shares, domains))])
+    total = sum(map(F.col, shares), F.lit(0.0))
+    return sized(scored.select("doc_id", *[(F.col(share) / total).alias(share) for share in shares]), shares), domains
 
 
 def fit_rates(posteriors: DataFrame, weights: list[float]) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from orderlake.session import scratch_folder
 
+# So many documents are expected of each larger label, however many labels there are.
+_LEAST_OF_EACH = 50
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
@@ -75,6 +78,38 @@ def with_text_columns(
     return docs.mapInArrow(run, StructType([docs.schema[name] for name in kept] + fields))
 
 
+def _turns(counts: Sequence[int], rows: int) -> int:
+    """The most that any of ``counts`` gives when all take turns until ``rows`` are drawn."""
+    for others, count in enumerate(sorted(counts)):
+        share = rows // (len(counts) - others)
+        if count > share:
+            return share
+        rows -= count
+    return max(counts, default=0)
+
+
+def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> DataFrame:
+    """About ``rows`` documents (doc_id, text, label, weight) in which every value of ``label`` has its share.
+
+    Labels are counted over all rows. Small ones are taken whole, and larger ones
+    give equally many documents, drawn by a hash of their ids; none is held below
+    ``_LEAST_OF_EACH``. ``weight`` tells how many documents of its label a row
+    stands for. Rows without an id, text or label are passed over, and texts end
+    after ``max_chars``. An id with several labels counts with the highest.
+    """
+    known = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max(label).alias("label")))
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+    ids = stored(docs.filter(F.col("text").isNotNull()).select("doc_id").distinct().join(known, "doc_id"), "labelled")
+    counts = stored(ids.groupBy("label").agg(F.count("*").alias("n")), "labelled")
+    most = max(_turns([row["n"] for row in counts.select("n").collect()], rows), _LEAST_OF_EACH)
+    weight = F.greatest(F.col("n") / most, F.lit(1.0))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chosen = (ids.join(F.broadcast(counts), "label").withColumn("weight", weight)
+              .filter(draw * F.col("weight") < 1).select("doc_id", "label", "weight"))
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> DataFrame:
     """Up to ``rows`` documents (doc_id, text, label) to learn from, drawn by a hash of their ids.
 

@@ -8,6 +8,7 @@ import pytest
 
 from corpus_pipeline import keep_known_languages
 from orderlake.llm.languages import identify_languages, train_languages
+from orderlake.llm.mixing import train_domains
 from orderlake.llm.quality import score_quality, train_quality
 from orderlake.llm.toxicity import score_toxicity, train_toxicity
 
@@ -43,6 +44,15 @@ def test_no_language_to_learn(spark, odd):
     assert {row["lang_pred"] for row in identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_small_samples(spark):
+    rows = [(i, t, "en") for i, t in _texts("en", 3000, 0)] + [(5000, "das wetter " * 3, "de"), (5001, "väder och hus " * 2000, "sv")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert train_languages(docs, rows=100).languages == ["de", "en", "sv"]
+    model, weights = train_domains(docs, docs, "lang", rows=100)
+    assert model.stages[0].labels == ["de", "en", "sv"]
+    assert weights["de"] == weights["sv"] == 1 and 25 < weights["en"] < 35
+
+
 def test_texts_stay_when_no_language_can_be_learned(spark):
     kind = "doc_id long, text string, lang string"
     unlabelled = [(1, "the house", None), (2, "das Haus", None), (3, None, None), (4, "12 !!", None)]
