@@ -33,10 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    first = similar_groups(docs).filter("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text, so each text that shares an id is judged for itself.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.join(keyed.select("_row", "doc_id").distinct(), "_row")
+             .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")).select("_row"))
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def raise_small_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from orderlake.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness
 from orderlake.llm.mixing import fit_rates, mix_documents, repeat_by_rate
 from orderlake.llm.neighbours import nearest_neighbours
@@ -173,3 +174,10 @@ def test_near_copies_match_brute_force(spark):
             break
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    copied, unique, other = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(2, copied + " end"), (2, unique), (1, copied), (1, copied), (None, copied), (None, other), (3, ""), (4, None)]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, copied), (2, unique), (None, other), (3, ""), (4, None)]))
