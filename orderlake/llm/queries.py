@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.fingerprints import fingerprint_edits
 from orderlake.llm.languages import identify_languages, train_languages
 from orderlake.llm.mixing import mix_documents
+from orderlake.llm.near_vectors import near_vector_groups
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality import score_quality, train_quality
@@ -97,3 +98,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_quality(docs.filter(~held_out(5, 0)), _table(spark, tables_dir, "labels"))
     return score_quality(docs, model, ["doc_id"]).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links to near copies and the smallest id of its group."""
+    return near_vector_groups(_table(spark, tables_dir, "embeddings"))
