@@ -162,8 +162,9 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     different = classes.select("node", "copies", "embedding")
     hashed = stored(different.mapInArrow(
         _buckets(projections, tables), StructType([*different.schema.fields, StructField("buckets", ArrayType(LongType()))])), "buckets")
-    large = (hashed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count()
-             .filter(F.col("count") > _BLOCK).select("table", "bucket", F.ceil(F.col("count") / _BLOCK).alias("blocks")))
+    # Stored, so that its size is known and the vectors aren't shuffled to join it while it is small.
+    large = stored(hashed.select(F.posexplode("buckets").alias("table", "bucket")).groupBy("table", "bucket").count()
+                   .filter(F.col("count") > _BLOCK).select("table", "bucket", F.ceil(F.col("count") / _BLOCK).alias("blocks")), "large-buckets")
     members = (hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).join(large, ["table", "bucket"], "left")
                .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))

@@ -6,15 +6,15 @@ that all sets share: two linked sets of sizes n and m then have a shingle in
 common among their first ``n - ceil(t * n) + 1`` and ``m - ceil(t * m) + 1``.
 The join uses three such orders. The first puts shingles that many documents
 hold last, so that shared passages and license lines rarely make candidates. Its
-prefixes are shuffled to find candidate pairs. The other two orders, ascending
-and descending hash, must agree before a pair's whole sets are compared.
+prefixes are shuffled to find candidate pairs. These must also share a shingle in their
+prefixes by ascending and by descending hash; only then are whole sets compared.
 
-Each set also has an outline, the parities of its shingle counts in 512 cells.
-Outlines differ in at most as many cells as the sets differ in shingles, so most
-candidates are refused before any whole set is fetched.
+Each set also has an outline, the parities of its shingle counts in at least as many cells as it
+has shingles. Outlines differ in at most as many cells as the sets differ in shingles, so most
+candidates are refused before any shingle is fetched.
 
-Large groups of near copies don't make all their pairs. Each shared shingle
-first compares its documents with one leader only. After that, only pairs that
+Large groups of near copies don't make all their pairs. Each text is first
+compared with one leader only, the one it shares most prefix shingles with. After that, only pairs that
 are still in different groups are compared, by outline and in blocks of bounded
 size, so no link between groups is missed.
 """
@@ -37,9 +37,13 @@ from orderlake.llm.tables import stored
 # shingles are compared, never the result.
 MOST_FREQUENT = 50_000
 _COUNTED_TOGETHER = 4_000_000
+# Outlines have this many 64-bit words at least.
 _OUTLINE_WORDS = 8
-# Documents of one shingle that one comparison block holds.
+# Documents of one shingle that one comparison block holds, and texts that are compared with one leader in one place.
 _BLOCK = 2048
+_FOLLOWERS = 1000
+# Up to so many rows of ids are broadcast to the texts; more are joined by shuffling.
+_MOST_BROADCAST = 2_000_000
 
 
 def _prefix_length(size, percent: int):
@@ -48,8 +52,12 @@ def _prefix_length(size, percent: int):
 
 
 def _outline(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the number of shingles in each of 512 cells, as eight 64-bit words."""
-    cells = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & 511, minlength=512) & 1
+    """Parities of the number of shingles in each cell, as 64-bit words.
+
+    The number of words is a power of two, so that xor-ing its halves gives the outline of half the width.
+    """
+    words = max(_OUTLINE_WORDS, 1 << max((len(shingles) - 1) // 64, 0).bit_length())
+    cells = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (64 * words - 1), minlength=64 * words) & 1
     return np.packbits(cells.astype(np.uint8), bitorder="little").view(np.int64)
 
 
@@ -77,64 +85,75 @@ def _describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield recurring()
                 held, held_size = [], 0
         table = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
-        ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * _OUTLINE_WORDS)
+        ends = pa.array(np.cumsum([0, *map(len, outlines)], dtype=np.int32))
         outline = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *outlines])))
         yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, table.T.copy()), outline], names)
     yield recurring()
 
 
-def _prefixes(frequent: np.ndarray, percent: int):
-    """A task that lists the first shingles of each set, frequent ones last."""
+def _prefixes(frequent: np.ndarray, parts: np.ndarray, percent: int):
+    """A task that lists the first shingles of each set, frequent ones last.
+
+    ``part`` splits the documents of a very frequent shingle; it is -1 for all others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            tokens, owners = [], []
-            for doc_id, shingles in zip(ids, shingle_sets(batch.column(1))):
+            tokens, owners, split = [], [], []
+            for doc_id, draw, shingles in zip(ids, (mixed(ids.astype(np.int64).view(np.uint64)) >> np.uint64(1)).tolist(), shingle_sets(batch.column(1))):
                 name = mixed(shingles, 1).sum(dtype=np.uint64).tobytes() + mixed(shingles, 2).sum(dtype=np.uint64).tobytes()
                 if len(shingles) == 0 or name in seen:
                     continue
                 seen.add(name)
                 order = shingles >> np.uint64(1)
+                part = np.full(len(shingles), -1, np.int32)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-                    order[frequent[at] == shingles] |= np.uint64(1 << 63)
+                    often = frequent[at] == shingles
+                    order[often] |= np.uint64(1 << 63)
+                    part[often] = np.where(parts[at[often]] > 1, draw % parts[at[often]], -1)
                 length = _prefix_length(len(shingles), percent)
-                tokens.append(shingles[np.argpartition(order, length - 1)[:length]])
+                first = np.argpartition(order, length - 1)[:length]
+                tokens.append(shingles[first])
+                split.append(part[first])
                 owners.append(np.full(length, doc_id, np.int64))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners))], ["shingle", "doc_id"])
+                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(split)), pa.array(np.concatenate(owners))],
+                    ["shingle", "part", "doc_id"])
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles as an ascending array."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            sets = list(shingle_sets(part.column(1)))
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["doc_id", "shingles"])
+def _apart(words: np.ndarray, start: np.ndarray, width: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many cells the outlines of rows ``i`` and ``j`` differ, the wider of two folded once."""
+    apart, narrow = np.zeros(len(i), np.int64), np.minimum(width[i], width[j])
+    for count in np.unique(narrow).tolist():
+        at = np.flatnonzero(narrow == count)
+        both = np.zeros((len(at), count), np.uint64)
+        for rows in (i[at], j[at]):
+            both ^= words[start[rows][:, None] + np.arange(count)]
+            wide = width[rows] > count
+            both[wide] ^= words[start[rows[wide]][:, None] + np.arange(count, 2 * count)]
+        apart[at] = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+    return apart
 
 
 def _close_across_groups(percent: int):
     """A task that finds, within runs of one key, pairs of different groups whose outlines are close enough."""
     def compare(rows: pa.Table) -> pa.RecordBatch:
         key, node, group, size = (rows[name].to_numpy() for name in ("key", "node", "component", "size"))
-        outline = rows["outline"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _OUTLINE_WORDS)
+        outline = rows["outline"].combine_chunks()
+        words, width = outline.flatten().to_numpy().view(np.uint64), outline.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        start = np.cumsum(width) - width
         found, at, step = [], np.arange(len(key)), 1
         while len(at):
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
             i = at[group[at] != group[at + step]]
+            i = i[np.minimum(size[i], size[i + step]) * 100 >= np.maximum(size[i], size[i + step]) * percent]
             j = i + step
-            apart = np.bitwise_count(outline[i] ^ outline[j]).sum(axis=1, dtype=np.int64)
-            total = size[i] + size[j]
-            near = (apart * (100 + percent) <= total * (100 - percent)) & (
-                np.minimum(size[i], size[j]) * 100 >= np.maximum(size[i], size[j]) * percent)
+            near = _apart(words, start, width, i, j) * (100 + percent) <= (size[i] + size[j]) * (100 - percent)
             found.append(np.sort(np.stack([node[i[near]], node[j[near]]], axis=1), axis=1))
             step += 1
         pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
@@ -156,29 +175,90 @@ def _close_across_groups(percent: int):
 
 def _close_outlines(x: Column, y: Column, n: Column, m: Column, percent: int) -> Column:
     """Whether sizes and outlines still allow two sets to be linked."""
-    apart = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(_OUTLINE_WORDS)), F.lit(0))
-    return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (apart * (100 + percent) <= (n + m) * (100 - percent)))
+    def narrowed(outline: Column, other: Column) -> Column:
+        half = F.size(other)
+        folded = F.zip_with(F.slice(outline, 1, half), F.slice(outline, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(outline) > half, folded).otherwise(outline)
+
+    differing = F.zip_with(narrowed(x, y), narrowed(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, cells: total + cells)
+    return F.when(F.least(n, m) * 100 >= F.greatest(n, m) * percent, apart * (100 + percent) <= (n + m) * (100 - percent)).otherwise(False)
+
+
+def _outer_shingles(percent: int):
+    """The prefixes of a set by ascending and by descending hash, cut to 32 bits, in one array."""
+    def describe(shingles: np.ndarray) -> np.ndarray:
+        length = _prefix_length(len(shingles), percent)
+        return np.concatenate([shingles[:length], shingles[-length:]]).astype(np.uint32).view(np.int32)
+
+    def agree(x: np.ndarray, y: np.ndarray) -> bool:
+        n, m = len(x) // 2, len(y) // 2
+        return bool(np.isin(x[:n], y[:m]).any() and np.isin(x[n:], y[m:]).any())
+    return describe, agree
+
+
+def _whole_sets(percent: int):
+    """A set's shingles, compared by their Jaccard similarity."""
+    def agree(x: np.ndarray, y: np.ndarray) -> bool:
+        if not len(x) or not len(y):
+            return False
+        at = np.searchsorted(x, y)
+        common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+        return common * 100 >= (len(x) + len(y) - common) * percent
+    return (lambda shingles: (shingles ^ np.uint64(1 << 63)).view(np.int64)), agree
+
+
+def _described(describe, kind: pa.DataType):
+    """A task that replaces each text by what ``describe`` makes of its shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                values = [describe(shingles) for shingles in shingle_sets(part.column(3))]
+                ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, kind.to_pandas_dtype()), *values])))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], column], ["a", "part", "b", "shingles"])
+    return run
+
+
+def _meet(agree):
+    """A task that compares texts with their leader, whose row comes before theirs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, sets = None, []
+        for batch in batches:
+            found = []
+            flat, ends = batch.column(3).flatten().to_numpy(), np.append(0, np.cumsum(batch.column(3).value_lengths().to_numpy(zero_copy_only=False)))
+            for row, (a, part, b) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)))):
+                if (a, part) != leader:
+                    leader, sets = (a, part), []
+                own = flat[ends[row] : ends[row + 1]]
+                if a == b:
+                    sets.append(own.copy())
+                elif any(agree(other, own) for other in sets):
+                    found.append((a, b))
+            columns = list(zip(*found)) or [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["a", "b"])
+    return run
+
+
+def _agreeing(pairs: DataFrame, texts: DataFrame, how, kind: pa.DataType, sql_kind: str) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts agree by ``how``; each text is sent once to every text it is paired with."""
+    describe, agree = how
+    parts = F.ceil(F.count("*") / _FOLLOWERS).alias("parts")
+    dealt = pairs.join(pairs.groupBy("a").agg(parts), "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
+    ends = stored(dealt.union(dealt.select("a", "part", F.col("a").alias("b")).distinct()), "paired")
+    if ends.count() <= _MOST_BROADCAST:
+        ends = F.broadcast(ends)
+    rows = (texts.withColumnRenamed("doc_id", "b").join(ends, "b").select("a", "part", "b", "text")
+            .mapInArrow(_described(describe, kind), f"a long, part long, b long, shingles array<{sql_kind}>"))
+    return stored(rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
+                  .mapInArrow(_meet(agree), "a long, b long").distinct(), "agreeing")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets agree in both hash orders' prefixes and reach the similarity."""
-    def prefix(name: str, last: bool) -> Column:
-        size = F.size(name)
-        length = (size - F.ceil(size * percent / F.lit(100)) + 1).cast("int")
-        return F.slice(name, size - length + 1 if last else F.lit(1), length)
-
-    pairs = stored(pairs, "candidates")
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    sets = stored(texts.join(named, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
-    x, y = F.size("x"), F.size("y")
-    common = F.size(F.array_intersect("x", "y"))
-    return stored(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                  .filter(F.arrays_overlap(prefix("x", False), prefix("y", False))
-                          & F.arrays_overlap(prefix("x", True), prefix("y", True))
-                          & (common * 100 >= (x + y - common) * percent))
-                  .select("a", "b"), "linked")
+    """The pairs (a, b) whose sets share shingles in both hash orders' prefixes and reach the similarity."""
+    both = _agreeing(stored(pairs, "candidates"), texts, _outer_shingles(percent), pa.int32(), "int")
+    return _agreeing(both, texts, _whole_sets(percent), pa.int64(), "long")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -196,8 +276,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     described = stored(texts.mapInArrow(
         _describe_sets, "doc_id long, size long, first long, second long, outline array<long>"), "sets")
     often = (described.filter("outline IS NULL").groupBy("first").agg(F.sum("size").alias("n"))
-             .orderBy(F.desc("n"), "first").limit(MOST_FREQUENT).select("first").toPandas()["first"])
-    frequent = np.sort(often.to_numpy(np.int64).view(np.uint64))
+             .orderBy(F.desc("n"), "first").limit(MOST_FREQUENT).toPandas())
+    frequent = often["first"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    parts = -(-often["n"].to_numpy(np.int64) // _BLOCK)[order]
 
     documents = described.filter("outline IS NOT NULL")
     equal = documents.filter("size > 0 AND doc_id IS NOT NULL")
@@ -206,25 +288,33 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     outlines = classes.filter("doc_id = class").select("class", "size", "outline").dropDuplicates(["class"])
     class_of = classes.select("doc_id", "class").distinct()
 
-    by_shingle = Window.partitionBy("shingle")
-    shared = stored(known.mapInArrow(_prefixes(frequent, percent), "shingle long, doc_id long")
-                    .withColumn("leader", F.min("doc_id").over(by_shingle))
-                    .withColumn("last", F.max("doc_id").over(by_shingle)).filter("leader < last"), "postings")
+    in_part = Window.partitionBy("shingle", "part")
+    shared = stored(known.mapInArrow(_prefixes(frequent[order], parts, percent), "shingle long, part int, doc_id long")
+                    .withColumn("leader", F.min("doc_id").over(in_part))
+                    .withColumn("last", F.max("doc_id").over(in_part)).filter("leader < last OR part >= 0"), "postings")
 
-    stars = shared.filter("doc_id != leader").select("leader", "doc_id").distinct()
+    # The leaders of a very frequent shingle's parts follow the smallest of them.
+    leaders = shared.filter("part >= 0").select("shingle", F.col("leader").alias("doc_id")).distinct()
+    stars = (shared.select("leader", "doc_id")
+             .unionByName(leaders.join(leaders.groupBy("shingle").agg(F.min("doc_id").alias("leader")), "shingle").select("leader", "doc_id"))
+             .filter("doc_id != leader").groupBy("leader", "doc_id").agg(F.count("*").alias("common")))
     for name in ("leader", "doc_id"):
         stars = stars.join(class_of.toDF(name, f"{name}_class"), name)
-    stars = (stars.filter("leader_class != doc_id_class")
-             .select(F.least("leader_class", "doc_id_class").alias("a"), F.greatest("leader_class", "doc_id_class").alias("b")).distinct()
+    stars = (stars.filter("leader_class != doc_id_class").groupBy("doc_id_class")
+             .agg(F.max_by("leader_class", F.struct("common", -F.col("leader_class"))).alias("leader_class"))
+             .select(F.col("leader_class").alias("a"), F.col("doc_id_class").alias("b"))
              .join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
              .filter(_close_outlines(F.col("x"), F.col("y"), F.col("n"), F.col("m"), percent)).select("a", "b"))
     links = _linked(stars, known, percent)
     groups = connected_components(links)
 
     placed = (shared.select("shingle", "doc_id").join(class_of, "doc_id").select("shingle", F.col("class").alias("node")).distinct()
-              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-              .withColumn("low", F.min("component").over(by_shingle)).withColumn("high", F.max("component").over(by_shingle))
-              .withColumn("blocks", F.ceil(F.count("*").over(by_shingle) / F.lit(_BLOCK))).filter("low < high"))
+              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    placed = stored(placed, "placed")
+    mixed_groups = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                  F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
+                    .filter("low < high").select("shingle", "blocks"))
+    placed = placed.join(mixed_groups, "shingle")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     blocks = (placed.withColumn("block", block).withColumn("other", facing)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
+from orderlake.llm import similar_documents
 from orderlake.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness
 from orderlake.llm.mixing import fit_rates, mix_documents, repeat_by_rate
 from orderlake.llm.neighbours import nearest_neighbours
@@ -153,27 +154,51 @@ def test_totals_follow_changes_once(spark):
     assert {tuple(r) for r in token_totals(spark, store).collect()} == {("a", "en", "v1", 2, 17), (None, "en", "v1", 1, 1)}
 
 
-def test_near_copies_match_brute_force(spark):
-    draw = random.Random(11)
-    base = [[f"w{draw.randrange(400)}" for _ in range(60)] for _ in range(12)]
-    texts = {i: None if i == 5 else "" if i == 6 else "Two words" if i in (7, 8) else " ".join(
-        w if draw.random() > 0.02 else "new" for w in base[i % 12]) for i in range(90)}
-
+def _groups_by_brute_force(texts):
+    """(shingles, smallest id of the group) of each text, comparing all pairs."""
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
     sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {i: i for i in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in texts):
-            break
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in texts}
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in texts}
+
+
+def _found_groups(spark, texts):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
+
+
+def test_near_copies_match_brute_force(spark):
+    draw = random.Random(11)
+    base = [[f"w{draw.randrange(400)}" for _ in range(60)] for _ in range(12)]
+    texts = {i: None if i == 5 else "" if i == 6 else "Two words" if i in (7, 8) else " ".join(
+        w if draw.random() > 0.02 else "new" for w in base[i % 12]) for i in range(90)}
+    assert _found_groups(spark, texts) == _groups_by_brute_force(texts)
+
+
+def test_near_copies_in_large_groups_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "_BLOCK", 16)
+    monkeypatch.setattr(similar_documents, "_FOLLOWERS", 7)
+    draw = random.Random(12)
+    passage = [f"p{i}" for i in range(70)]
+    long = [[f"w{draw.randrange(5000)}" for _ in range(2000)] for _ in range(4)]
+    short = [f"s{i}" for i in range(80)]
+    texts = {}
+    for i in range(160):
+        if i % 4 == 0:
+            texts[i] = " ".join(w if draw.random() > 0.015 else f"n{i}" for w in long[i // 4 % 4] + passage)
+        elif i % 4 == 1:
+            # Half their words are a passage that many texts hold, so they share shingles but reach no similarity.
+            texts[i] = " ".join(passage + [f"u{i}.{k}" for k in range(60)])
+        else:
+            # A chain: each text drops the first words of the one before, so only neighbours are alike.
+            texts[i] = " ".join(short[i % 40 :] + [f"c{k}" for k in range(i % 40)])
+    assert _found_groups(spark, texts) == _groups_by_brute_force(texts)
 
 
 def test_texts_that_share_an_id_are_kept_apart(spark):
