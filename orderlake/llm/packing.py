@@ -79,11 +79,13 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> Da
         encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.ids(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+            doc_ids = iter(batch.column(0).to_pylist())
+            for all_ids, ends in encoder.encode(batch.column(1)):
+                for begin, end, doc_id in zip(ends[:-1], ends[1:], doc_ids):
+                    ids = np.append(all_ids[begin:end], END_OF_DOCUMENT).astype("<u4")
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        part = ids[start : start + capacity]
+                        rows.append((doc_id, piece, start, len(part), zlib.crc32(part)))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             columns = list(zip(*rows)) or [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

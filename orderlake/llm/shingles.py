@@ -31,7 +31,7 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _step_powers(length: int) -> list[np.ndarray]:
+def step_powers(length: int) -> list[np.ndarray]:
     """Powers of the rolling hash's step and of its inverse, at least ``length`` of each."""
     if not _powers or len(_powers[0]) < length:
         size = max(length, 2 * SLICE_BYTES)
@@ -47,7 +47,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Hashes of all words, in order, and for each text the index of its first word (one more at the end)."""
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _step_powers(len(data) + 1)
+    up, down = step_powers(len(data) + 1)
     word = ~_SPACE[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            counts = [len(encoder.ids(text.as_py() or "")) for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())], ["doc_id", "source", "lang", "tokens"])
+            counts = [np.diff(ends) for _, ends in encoder.encode(batch.column(3))]
+            tokens = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], tokens], ["doc_id", "source", "lang", "tokens"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "lang", "text")
             .mapInArrow(run, "doc_id long, source string, lang string, tokens long")
