@@ -2,26 +2,53 @@
 
 A classifier fitted on labelled documents gives every document a probability
 for each domain, so a document belongs partly to several. Projected gradient
-descent then finds nonnegative rates whose expected tokens per domain match the
-targets by least squares. Each step is one sum per domain over all documents.
+steps then find nonnegative rates whose expected tokens per domain match the
+targets by least squares, and which stay as close to one as that allows. A rate is one plus the
+document's probabilities times one pull per domain, or zero if that is negative. So a
+step only changes the pulls, and needs nothing but a few sums over all documents.
 """
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import sample_of_each, stored
 
 _TERMS = 1 << 12
-# Steps between two written tables of rates, and the largest gap to a target weight that counts as met.
-_STEPS_HELD = 8
+# The largest gap to a target weight that counts as met, and the price of a pull, which keeps them finite if no rates meet a target.
 CLOSE = 1e-3
-MOST_STEPS = 80
+_PRICE = 1e-7
+# What word-level tokenizers split text into before they merge letters: runs of letters, single digits, runs of other signs.
+_PARTS = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+
+
+@dataclass
+class Mixture:
+    """What ``fit_mixture`` found: each document's share of every domain, and how strongly domains pull at the rates.
+
+    ``gaps`` tells how much of each target weight is still missing.
+    """
+
+    model: tuple[PipelineModel, dict[str, float]] | None
+    domains: list[str]
+    pulls: list[float]
+    growth: float
+    gaps: list[float]
+    documents: DataFrame
+
+
+def text_parts(text: str | Column) -> Column:
+    """How many words, digits and runs of other signs a text holds: its size in tokens before any are merged or split further."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_PARTS)).cast("double")
 
 
 def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, rows: int = 4000, max_chars: int = 20_000) -> tuple[PipelineModel, dict[str, float]] | None:
@@ -45,82 +72,106 @@ def train_domains(docs: DataFrame, labelled: DataFrame, domain: str, rows: int =
     return model, weights
 
 
-def domain_posteriors(docs: DataFrame, trained: tuple[PipelineModel, dict[str, float]] | None, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
-    """(doc_id, tokens, p0, p1, ...) for every row of ``docs``, and the domains in that order.
+def domain_shares(docs: DataFrame, trained: tuple[PipelineModel, dict[str, float]] | None) -> DataFrame:
+    """(row, shares): every row of ``docs`` as a struct, and the probabilities of its text's domains.
 
-    ``tokens`` (doc_id, tokens) holds the documents' sizes; rows that share an id share their mean.
+    A null text counts as empty. Without a classifier all documents are of one domain.
     """
-    sizes = tokens.groupBy(F.col("doc_id").alias("_id")).agg(F.avg("tokens").alias("tokens"))
-
-    def sized(scored: DataFrame, shares: list[str]) -> DataFrame:
-        return stored(scored.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-                      .select("doc_id", F.coalesce("tokens", F.lit(0.0)).alias("tokens"), *shares), "posteriors")
-
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     if trained is None:
-        return sized(docs.select("doc_id", F.lit(1.0).alias("p0")), ["p0"]), ["all"]
+        return rows.select("row", F.array(F.lit(1.0)).alias("shares"))
     model, weights = trained
-    domains = list(model.stages[0].labels)
-    scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for stage in model.stages[1:]:
-        scored = stage.transform(scored)
-    shares = [f"p{i}" for i in range(len(domains))]
-    scored = scored.select("doc_id", vector_to_array("_posterior").alias("p"))
-    scored = scored.select("doc_id", *[(F.col("p")[i] * weights[name]).alias(share) for i, (share, name) in enumerate(zip(shares, domains))])
-    total = sum(map(F.col, shares), F.lit(0.0))
-    return sized(scored.select("doc_id", *[(F.col(share) / total).alias(share) for share in shares]), shares), domains
+        rows = stage.transform(rows)
+    weighted = F.array(*[F.col("p")[i] * weights[name] for i, name in enumerate(model.stages[0].labels)])
+    rows = rows.select("row", vector_to_array("_posterior").alias("p")).select("row", weighted.alias("p"))
+    total = F.aggregate("p", F.lit(0.0), lambda total, share: total + share)
+    return rows.select("row", F.transform("p", lambda share: share / total).alias("shares"))
+
+
+def document_rate(shares: str, pulls: list[float]) -> Column:
+    """The rate of a document with such ``shares``."""
+    return F.greatest(F.lit(0.0), sum((F.col(shares)[i] * pull for i, pull in enumerate(pulls)), F.lit(1.0)))
 
 
-def fit_rates(posteriors: DataFrame, weights: list[float]) -> DataFrame:
-    """``posteriors`` with ``rate``, so that domain ``i`` holds the share ``weights[i]`` of the expected tokens.
+def fit_pulls(documents: DataFrame, weights: list[float]) -> tuple[list[float], list[float]]:
+    """Pulls that give domain ``i`` the share ``weights[i]`` of the expected tokens of ``documents`` (tokens, shares), and the gaps left.
 
-    The total stays as it is. Each step moves a document's rate by its
-    domains' gaps relative to their own size, and never below zero. It ends when every gap is
-    closed; a domain without documents keeps its gap.
+    The total stays as it is. Each step solves for the pulls that would close all gaps if the
+    documents at rate zero stayed there, and goes half as far whenever the whole distance is no improvement.
+    It ends when all gaps are closed or none can shrink, as that of a domain without documents.
     """
-    domains = range(len(weights))
-    total, *own = posteriors.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.col(f"p{i}")) for i in domains]).first()
-    rated = posteriors.withColumn("rate", F.lit(1.0))
+    size, domains = len(weights), range(len(weights))
+    total = documents.agg(F.sum("tokens")).first()[0]
+    pulls, step, best = np.zeros(size), np.zeros(size), None
     if not total:
-        return rated
-    for step in range(MOST_STEPS):
-        held = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(f"p{i}")) for i in domains]).first()
-        gaps = [weight - found / total for weight, found in zip(weights, held)]
-        if max(map(abs, gaps)) <= CLOSE:
-            break
-        change = sum((F.col(f"p{i}") * F.lit(gaps[i] * total / own[i]) for i in domains if own[i] > 0), F.lit(0.0))
-        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") + change))
-        if step % _STEPS_HELD == _STEPS_HELD - 1:
-            rated = stored(rated, "rates")
-    return rated
-
-
-def evened_weights(posteriors: DataFrame, domains: int, power: float = 0.7) -> tuple[list[float], float]:
+        return pulls.tolist(), list(weights)
+    wanted = np.array(weights)
+    while True:
+        tried = pulls + step
+        rated = documents.select("shares", (F.col("tokens") / total).alias("part"), document_rate("shares", tried.tolist()).alias("rate"))
+        held = [F.sum(F.col("part") * F.col("rate") * F.col("shares")[i]) for i in domains]
+        moved = [F.sum(F.when(F.col("rate") > 0, F.col("part") * F.col("shares")[i] * F.col("shares")[j])) for i in domains for j in range(i + 1)]
+        sums = [value or 0.0 for value in rated.agg(F.sum(F.col("part") * F.col("rate") ** 2), *held, *moved).first()]
+        cost = sums[0] / 2 - wanted @ tried + _PRICE / 2 * (tried @ tried)
+        if best is not None and cost >= best:
+            # Steps too small to change the sums end the search.
+            if np.abs(step).max() <= 1e-9 * (1 + np.abs(pulls).max()):
+                return pulls.tolist(), gaps.tolist()
+            step = step / 2
+            continue
+        pulls, best, gaps = tried, cost, wanted - np.array(sums[1 : size + 1])
+        slope = gaps - _PRICE * pulls
+        if np.abs(gaps).max() <= CLOSE / 10 or np.abs(slope).max() <= CLOSE / 100:
+            return pulls.tolist(), gaps.tolist()
+        matrix = np.zeros((size, size))
+        matrix[np.tril_indices(size)] = sums[size + 1 :]
+        matrix = matrix + np.tril(matrix, -1).T + _PRICE * np.eye(size)
+        step = np.linalg.solve(matrix, slope)
+
+
+def evened_weights(documents: DataFrame, domains: int, power: float = 0.7) -> tuple[list[float], float]:
     """Target weights that raise small domains (shares to ``power``), and the growth that lets every domain keep its tokens."""
-    own = posteriors.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col(f"p{i}")), F.lit(0.0)) for i in range(domains)]).first()
+    own = documents.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("shares")[i]), F.lit(0.0)) for i in range(domains)]).first()
     total = sum(own) or 1.0
     raised = [(found / total) ** power for found in own]
     weights = [value / (sum(raised) or 1.0) for value in raised]
     return weights, max([found / total / weight for found, weight in zip(own, weights) if weight > 0], default=1.0)
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, domain: str, tokens: DataFrame, power: float = 0.7) -> DataFrame:
-    """``docs`` with ``rate``: how often each document should occur so that small domains gain weight.
+def fit_mixture(docs: DataFrame, labelled: DataFrame, domain: str, tokens: DataFrame | None = None, power: float = 0.7) -> Mixture:
+    """Rates for ``docs`` (doc_id, text) that let small values of ``domain`` in ``labelled`` (doc_id, domain) gain weight.
 
-    Targets are the domains' own shares of ``tokens`` (doc_id, tokens) raised to
-    ``power``, and the corpus grows until the largest domain keeps all its tokens. Null texts and ids are
-    rated like any other; rows that share an id share the mean of their rates.
+    Targets are the domains' own shares of the tokens raised to
+    ``power``, and the corpus grows until the largest domain keeps all its tokens. ``tokens`` (doc_id, tokens) holds
+    the documents' sizes, of which rows that share an id take the mean; without it, ``text_parts`` are counted. Null texts and ids
+    are rated like any other.
     """
-    posteriors, domains = domain_posteriors(docs, train_domains(docs, labelled, domain), tokens)
-    weights, growth = evened_weights(posteriors, len(domains), power)
-    rates = (fit_rates(posteriors, weights).groupBy(F.col("doc_id").alias("_id"))
-             .agg((F.avg("rate") * growth).alias("rate"), *[F.avg(f"p{i}").alias(f"_p{i}") for i in range(len(domains))]))
-    posterior = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*[F.col(f"_p{i}") for i in range(len(domains))]))
-    return (docs.drop("rate", "domains").join(rates, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("domains", posterior).drop("_id", *[f"_p{i}" for i in range(len(domains))]))
-
-
-def repeat_by_rate(mixed: DataFrame) -> DataFrame:
-    """Each row of ``mixed`` as often as its ``rate`` says, at least once; fractions are settled by a hash of the id."""
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("repeat")), F.lit(1_000_000)) / 1_000_000
-    copies = F.greatest(F.floor(F.col("rate") + draw), F.lit(1)).cast("int")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", "rate", "domains")
+    model = train_domains(docs, labelled, domain)
+    domains = list(model[0].stages[0].labels) if model else ["all"]
+    size = F.lit(None).cast("double") if tokens is not None else text_parts("row.text")
+    documents = domain_shares(docs.select("doc_id", "text"), model).select("row.doc_id", size.alias("tokens"), "shares")
+    if tokens is not None:
+        sizes = tokens.groupBy(F.col("doc_id").alias("_id")).agg(F.avg("tokens").alias("_tokens"))
+        documents = (documents.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+                     .select("doc_id", F.coalesce("_tokens", F.lit(0.0)).alias("tokens"), "shares"))
+    documents = stored(documents, "shares")
+    weights, growth = evened_weights(documents, len(domains), power)
+    pulls, gaps = fit_pulls(documents, weights)
+    for name, gap in zip(domains, gaps):
+        if abs(gap) > CLOSE:
+            logging.getLogger(__name__).warning("Domain %s misses its target weight by %.4f", name, gap)
+    return Mixture(model, domains, pulls, growth, gaps, documents)
+
+
+def mixture_rates(mixture: Mixture) -> DataFrame:
+    """(doc_id, rate, domains) for every document: how often it should occur, and its probability of each domain."""
+    return mixture.documents.select("doc_id", (document_rate("shares", mixture.pulls) * mixture.growth).alias("rate"),
+                                    F.map_from_arrays(F.array(*map(F.lit, mixture.domains)), "shares").alias("domains"))
+
+
+def repeat_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each row of ``docs`` as often as its rate says, at least once; fractions are settled by a hash of id and text."""
+    draw = F.pmod(F.xxhash64(F.lit("repeat"), "row.doc_id", "row.text"), F.lit(1_000_000)) / 1_000_000
+    copies = F.greatest(F.floor(document_rate("shares", mixture.pulls) * mixture.growth + draw), F.lit(1)).cast("int")
+    return domain_shares(docs, mixture.model).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")

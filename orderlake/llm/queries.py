@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.fingerprints import fingerprint_edits
 from orderlake.llm.languages import identify_languages, train_languages
-from orderlake.llm.mixing import mix_documents
+from orderlake.llm.mixing import fit_mixture, mixture_rates
 from orderlake.llm.near_vectors import near_vector_groups
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_documents
@@ -61,8 +61,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to repeat each document so that small language domains gain weight."""
     docs = _table(spark, tables_dir, "documents")
-    tokens = count_tokens(docs, default_tokenizer(), TOKENIZER_VERSION)
-    return mix_documents(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", tokens).select("doc_id", "rate", "domains")
+    return mixture_rates(fit_mixture(docs, docs, "lang"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

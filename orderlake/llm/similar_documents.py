@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 
 from orderlake.llm.components import connected_components
 from orderlake.llm.shingles import mixed, shingle_sets
-from orderlake.llm.tables import stored
+from orderlake.llm.tables import small, stored
 
 # Shingles known to be frequent. More of them would only change the order in which
 # shingles are compared, never the result.
@@ -42,8 +42,6 @@ _OUTLINE_WORDS = 8
 # Documents of one shingle that one comparison block holds, and texts that are compared with one leader in one place.
 _BLOCK = 2048
 _FOLLOWERS = 1000
-# Up to so many rows of ids are broadcast to the texts; more are joined by shuffling.
-_MOST_BROADCAST = 2_000_000
 
 
 def _prefix_length(size, percent: int):
@@ -247,9 +245,7 @@ def _agreeing(pairs: DataFrame, texts: DataFrame, how, kind: pa.DataType, sql_ki
     parts = F.ceil(F.count("*") / _FOLLOWERS).alias("parts")
     dealt = pairs.join(pairs.groupBy("a").agg(parts), "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
     ends = stored(dealt.union(dealt.select("a", "part", F.col("a").alias("b")).distinct()), "paired")
-    if ends.count() <= _MOST_BROADCAST:
-        ends = F.broadcast(ends)
-    rows = (texts.withColumnRenamed("doc_id", "b").join(ends, "b").select("a", "part", "b", "text")
+    rows = (texts.withColumnRenamed("doc_id", "b").join(small(ends), "b").select("a", "part", "b", "text")
             .mapInArrow(_described(describe, kind), f"a long, part long, b long, shingles array<{sql_kind}>"))
     return stored(rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
                   .mapInArrow(_meet(agree), "a long, b long").distinct(), "agreeing")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -27,6 +27,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished_table(spark: SparkSession, folder: str) -> str | None:
+    """The first table in ``folder`` that was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return min((status.getPath().getParent().toString() for status in found), default=None)
+
+
+def small(ids: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``ids``, which should be stored and narrow, marked for broadcasting if there are at most ``rows`` of them."""
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offset where each text begins and ends.
 
@@ -95,7 +107,7 @@ def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, rows: int, ma
     give equally many documents, drawn by a hash of their ids; none is held below
     ``_LEAST_OF_EACH``. ``weight`` tells how many documents of its label a row
     stands for. Rows without an id, text or label are passed over, and texts end
-    after ``max_chars``. An id with several labels counts with the highest.
+    after ``max_chars``. An id with several labels counts with the highest, and one with several texts with the first in their order.
     """
     known = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("label")))
@@ -107,19 +119,19 @@ def sample_of_each(docs: DataFrame, labels: DataFrame, label: str, rows: int, ma
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     chosen = (ids.join(F.broadcast(counts), "label").withColumn("weight", weight)
               .filter(draw * F.col("weight") < 1).select("doc_id", "label", "weight"))
-    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> DataFrame:
     """Up to ``rows`` documents (doc_id, text, label) to learn from, drawn by a hash of their ids.
 
-    Rows without an id, text or label are passed over, and so are texts longer
-    than ``max_chars``, which bounds the sample's size. An id with several
-    labels counts with the highest.
+    Rows without an id, text or label are passed over. Texts end after
+    ``max_chars``, which bounds the sample's size. An id with several
+    labels counts with the highest, and one with several texts with the first in their order.
     """
     known = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("label")))
-    texts = docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
-    chosen = (texts.select("doc_id").distinct().join(known, "doc_id")
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+    chosen = (docs.filter(F.col("text").isNotNull()).select("doc_id").distinct().join(known, "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
-from orderlake.llm.tables import labelled_sample, stored, with_text_columns
+from orderlake.llm.tables import sample_of_each, stored, with_text_columns
 
 # Second-person words of English, French, German and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u tu te toi vous votre du dich dir dein ihr euch usted ustedes vosotros".split())
@@ -83,19 +83,24 @@ def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
-    """Learn ``labels`` (doc_id, toxic) from up to ``rows`` documents of at most ``max_chars`` characters."""
-    sample = stored(labelled_sample(docs, labels, "toxic", rows, max_chars)
+    """Learn ``labels`` (doc_id, toxic) from about ``rows`` documents, up to ``max_chars`` characters each.
+
+    Toxic and other texts are drawn alike, however rare toxic ones are; weights undo that in the scores.
+    """
+    sample = stored(sample_of_each(docs, labels, "toxic", rows, max_chars)
                     .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))), "labelled")
     first = sample.filter("part < 4").orderBy("doc_id").toPandas()
     lexicon = _learn_lexicon(list(first["text"]), first["label"].to_numpy(np.int64))
-    rest = stored(_with_features(sample.filter("part >= 4"), lexicon, ["label", "part"])
+    rest = stored(_with_features(sample.filter("part >= 4"), lexicon, ["label", "part", "weight"])
                   .withColumn("label", F.col("label").cast("double")), "features")
     seen = {(row["trees"], row["label"]) for row in rest.select((F.col("part") < 8).alias("trees"), "label").distinct().collect()}
     if len(seen) < 4:
-        return ToxicityModel(lexicon, None, None, float(sample.agg(F.avg("label")).first()[0] or 0))
-    learner = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_class", maxIter=12, maxDepth=3, stepSize=0.3, seed=1)
+        share = sample.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
+        return ToxicityModel(lexicon, None, None, float(share or 0))
+    learner = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_class", weightCol="weight", maxIter=12, maxDepth=3,
+                            stepSize=0.3, seed=1)
     trees = learner.setProbabilityCol("_probability").setRawPredictionCol("_margin").fit(rest.filter("part < 8"))
-    calibration = IsotonicRegression(featuresCol="_raw", labelCol="label", predictionCol="score").fit(
+    calibration = IsotonicRegression(featuresCol="_raw", labelCol="label", predictionCol="score", weightCol="weight").fit(
         _raw_scores(trees, rest.filter("part >= 8")))
     return ToxicityModel(lexicon, trees, calibration, 0.0)
 

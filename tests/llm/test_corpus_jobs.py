@@ -9,13 +9,14 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from orderlake.llm import similar_documents
 from orderlake.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness
-from orderlake.llm.mixing import fit_rates, mix_documents, repeat_by_rate
+from orderlake.llm.mixing import fit_mixture, fit_pulls, mixture_rates, repeat_documents
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import best_fit, pack_documents
 from orderlake.llm.similar_documents import similar_groups
@@ -119,31 +120,60 @@ def test_likeness_survives_a_word_in_front(spark):
     assert near[1] == 1 and near[2] > 0.9 and near[3] > 0.9 and near[4] < 0.5
 
 
-def test_rates_meet_the_targets(spark):
+def _shares(spark, rows):
+    return spark.createDataFrame(rows, "tokens double, shares array<double>")
+
+
+def _held(rows, pulls):
+    """Each domain's part of the tokens at the rates that follow from ``pulls``, and the smallest rate."""
+    tokens, shares = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
+    rates = np.maximum(0, 1 + shares @ pulls)
+    return (tokens * rates) @ shares / tokens.sum(), rates.min()
+
+
+@pytest.mark.parametrize("weights", [[0.7, 0.3], [0.53, 0.47], [0.93, 0.07]])
+def test_rates_meet_the_targets(spark, weights):
     draw = random.Random(2)
-    rows = [(i, float(draw.randint(1, 100)), p, 1 - p) for i in range(400) for p in [draw.random() ** 3]]
-    rated = fit_rates(spark.createDataFrame(rows, "doc_id long, tokens double, p0 double, p1 double"), [0.7, 0.3]).toPandas()
-    expected = rated["tokens"] * rated["rate"]
-    assert rated["rate"].min() >= 0
-    assert abs((expected * rated["p0"]).sum() / rated["tokens"].sum() - 0.7) < 2e-3
+    rows = [(float(draw.randint(1, 100)), [p, 1 - p]) for _ in range(400) for p in [draw.random() ** 3 * 0.95]]
+    pulls, gaps = fit_pulls(_shares(spark, rows), weights)
+    assert max(map(abs, gaps)) <= 1e-3
+    assert abs(_held(rows, pulls)[0] - weights).max() <= 1e-3
+
+
+def test_rates_come_as_near_as_they_can(spark):
+    # No document is mostly of the first domain, and none at all of the third.
+    rows = [(10.0, [p / 100, 1 - p / 100, 0.0]) for p in range(50)]
+    pulls, gaps = fit_pulls(_shares(spark, rows), [0.7, 0.2, 0.1])
+    held, least = _held(rows, pulls)
+    assert np.allclose(held + gaps, [0.7, 0.2, 0.1], atol=1e-6) and abs(gaps[2] - 0.1) < 1e-6 and least == 0
+    # At a least-squares optimum no document's rate can move without a larger total gap.
+    slopes = np.array([row[1] for row in rows]) @ gaps
+    assert slopes.max() <= 1e-3
 
 
 def test_mixture_drops_nothing(spark):
-    rows = [(i, "the house of this" if i % 4 else "das haus von dem", "en" if i % 4 else "de", "kept") for i in range(60)] + [(None, None, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rate string").withColumnRenamed("rate", "tokens")
-    repeated = repeat_by_rate(mix_documents(docs, docs, "lang", docs.select("doc_id", F.lit(4).alias("tokens"))))
+    rows = [(i, "the house of this" if i % 4 else "das haus von dem", "en" if i % 4 else "de", 0.5, "kept") for i in range(60)] + [(None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, rate double, domains string")
+    mixture = fit_mixture(docs, docs, "lang")
+    repeated = repeat_documents(docs, mixture)
     assert repeated.columns == docs.columns
-    assert {r["doc_id"] for r in repeated.collect()} == {r[0] for r in rows}
+    assert set(map(tuple, repeated.collect())) == set(rows)
+    assert mixture_rates(mixture).count() == len(rows)
 
 
-def test_mixture_meets_shares_of_tokens(spark):
+def test_mixture_meets_shares_of_given_tokens(spark):
     rows = [(i, "the house of this" if i % 2 else "das haus von dem", "en" if i % 2 else "de", 4 if i % 2 else 12) for i in range(80)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, size long")
-    mixed = mix_documents(docs, docs, "lang", docs.select("doc_id", F.col("size").alias("tokens"))).toPandas()
-    held = (mixed["rate"] * mixed["size"]).groupby(mixed["lang"]).sum()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, tokens long")
+    mixed = mixture_rates(fit_mixture(docs, docs, "lang", docs)).join(docs, "doc_id").toPandas()
+    held = (mixed["rate"] * mixed["tokens"]).groupby(mixed["lang"]).sum()
     assert abs(held["de"] / held.sum() - 0.75**0.7 / (0.75**0.7 + 0.25**0.7)) < 5e-3
 
 
+def test_mixture_of_nothing(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert mixture_rates(fit_mixture(docs, docs, "lang")).count() == 0
+
+
 def test_totals_follow_changes_once(spark):
     store = scratch_folder(spark, "totals")
     kind = "source string, lang string, tokenizer string, before long, after long"

@@ -86,3 +86,10 @@ def test_toxicity_learns_its_lexicon(spark, odd):
 def test_toxicity_without_labels(spark, odd):
     model = train_toxicity(odd, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {row["score"] for row in score_toxicity(odd, model).collect()} == {0.0}
+
+
+def test_rare_toxicity_is_learned_from_long_texts(spark):
+    rows = [(i, t, 0) for i, t in _texts("en", 1500, 0)] + [(i, t + " the weather" * 2000, 1) for i, t in _texts("en", 60, 5000, ["blorfing", "snark"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs.select("doc_id", "text"), docs, rows=300)
+    assert model.trees is not None and {"blorfing", "snark"} <= model.lexicon
