@@ -14,7 +14,8 @@ has shingles. Outlines differ in at most as many cells as the sets differ in shi
 candidates are refused before any shingle is fetched.
 
 Large groups of near copies don't make all their pairs. Each text is first
-compared with one leader only, the one it shares most prefix shingles with. After that, only pairs that
+compared with one leader only, the one it shares most prefix shingles with, and then with the leaders of its other
+shingles that it is not grouped with yet. After that, only pairs that
 are still in different groups are compared, by outline and in blocks of bounded
 size, so no link between groups is missed.
 """
@@ -137,8 +138,11 @@ def _apart(words: np.ndarray, start: np.ndarray, width: np.ndarray, i: np.ndarra
     return apart
 
 
-def _close_across_groups(percent: int):
-    """A task that finds, within runs of one key, pairs of different groups whose outlines are close enough."""
+def _close_across_groups(percent: int, nearest: bool):
+    """A task that finds, within runs of one key, pairs of different groups whose outlines are close enough.
+
+    With ``nearest``, every text keeps only the pair with the closest outline.
+    """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         key, node, group, size = (rows[name].to_numpy() for name in ("key", "node", "component", "size"))
         outline = rows["outline"].combine_chunks()
@@ -151,10 +155,16 @@ def _close_across_groups(percent: int):
             i = at[group[at] != group[at + step]]
             i = i[np.minimum(size[i], size[i + step]) * 100 >= np.maximum(size[i], size[i + step]) * percent]
             j = i + step
-            near = _apart(words, start, width, i, j) * (100 + percent) <= (size[i] + size[j]) * (100 - percent)
-            found.append(np.sort(np.stack([node[i[near]], node[j[near]]], axis=1), axis=1))
+            apart = _apart(words, start, width, i, j)
+            near = apart * (100 + percent) <= (size[i] + size[j]) * (100 - percent)
+            found.append(np.stack([node[i[near]], node[j[near]], apart[near]], axis=1))
             step += 1
-        pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
+        pairs = np.concatenate([np.zeros((0, 3), np.int64), *found])
+        if nearest:
+            pairs = np.concatenate([pairs, pairs[:, [1, 0, 2]]])
+            pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 2], pairs[:, 0]))]
+            pairs = pairs[np.append(True, pairs[1:, 0] != pairs[:-1, 0])[: len(pairs)]]
+        pairs = np.unique(np.sort(pairs[:, :2], axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,6 +267,29 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return _agreeing(both, texts, _whole_sets(percent), pa.int64(), "long")
 
 
+def _apart_still(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that ``groups`` (node, component) do not hold together."""
+    for name in ("a", "b"):
+        pairs = pairs.join(groups.toDF(name, f"of_{name}"), name, "left")
+    return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def _across_groups(holding: DataFrame, groups: DataFrame, outlines: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of texts that share a shingle of ``holding`` (shingle, node), are in different groups and may be linked."""
+    placed = holding.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed_groups = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                  F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
+                    .filter("low < high").select("shingle", "blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    blocks = (placed.join(mixed_groups, "shingle").withColumn("block", block).withColumn("other", facing)
+              .withColumn("key", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
+              .join(outlines.withColumnRenamed("class", "node"), "node")
+              .select("key", "node", "component", "size", "outline"))
+    return (blocks.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_close_across_groups(percent, nearest), "a long, b long").distinct())
+
+
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -296,32 +329,24 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
              .filter("doc_id != leader").groupBy("leader", "doc_id").agg(F.count("*").alias("common")))
     for name in ("leader", "doc_id"):
         stars = stars.join(class_of.toDF(name, f"{name}_class"), name)
-    stars = (stars.filter("leader_class != doc_id_class").groupBy("doc_id_class")
-             .agg(F.max_by("leader_class", F.struct("common", -F.col("leader_class"))).alias("leader_class"))
-             .select(F.col("leader_class").alias("a"), F.col("doc_id_class").alias("b"))
-             .join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
-             .filter(_close_outlines(F.col("x"), F.col("y"), F.col("n"), F.col("m"), percent)).select("a", "b"))
-    links = _linked(stars, known, percent)
+    stars = stored(stars.filter("leader_class != doc_id_class").groupBy("leader_class", "doc_id_class").agg(F.sum("common").alias("common"))
+                   .select(F.col("leader_class").alias("a"), F.col("doc_id_class").alias("b"), "common")
+                   .join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
+                   .filter(_close_outlines(F.col("x"), F.col("y"), F.col("n"), F.col("m"), percent)).select("a", "b", "common"), "stars")
+    links = _linked(stars.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b"), known, percent)
     groups = connected_components(links)
-
-    placed = (shared.select("shingle", "doc_id").join(class_of, "doc_id").select("shingle", F.col("class").alias("node")).distinct()
-              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    placed = stored(placed, "placed")
-    mixed_groups = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                  F.ceil(F.count("*") / F.lit(_BLOCK)).alias("blocks"))
-                    .filter("low < high").select("shingle", "blocks"))
-    placed = placed.join(mixed_groups, "shingle")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    blocks = (placed.withColumn("block", block).withColumn("other", facing)
-              .withColumn("key", F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")))
-              .join(outlines.withColumnRenamed("class", "node"), "node")
-              .select("key", "node", "component", "size", "outline"))
-    rest = (blocks.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(_close_across_groups(percent), "a long, b long").distinct())
-    more = _linked(rest, known, percent)
+    more = _linked(_apart_still(stars, groups), known, percent)
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        links = links.union(more)
+        groups = connected_components(links)
+
+    # First every text meets its nearest one of another group, which joins most of what belongs together.
+    holding = stored(shared.select("shingle", "doc_id").join(class_of, "doc_id").select("shingle", F.col("class").alias("node")).distinct(), "holding")
+    for nearest in (True, False):
+        more = _linked(_across_groups(holding, groups, outlines, percent, nearest), known, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
 
     members = (class_of.join(groups.withColumnRenamed("node", "class"), "class", "left")
                .groupBy("doc_id").agg(F.min(F.coalesce("component", "class")).alias("component_id")))
