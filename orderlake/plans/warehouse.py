@@ -8,10 +8,10 @@ previously committed tables in place and a rerun finishes the same state.
 
 Stored layout: the fact keeps its landing day (``log_date``) and is
 partitioned by landing month, rows sorted by landing day inside each file, so
-the incremental refresh can replace the months it touches in place and
-row-group statistics still prune by day. Readers get exactly the declared
-columns. Dimensions and insight tables are flat: they are small next to the
-fact and always replaced as whole new versions.
+row-group statistics prune by day. Readers get exactly the declared
+columns. A refresh adds segments: newly landed days of the fact, new dimension rows,
+and the report dates of the insight tables that the new rows touch. Files of other days stay as they are, until the next full
+build folds all segments into one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from orderlake.schema import (
     INSIGHT_TABLES,
     STAR_TABLES,
 )
-from orderlake.session import checkpoint_root
 from orderlake.sources import warehouse
 from orderlake.sources.catalog import register_view
 from orderlake.sources.landing import read_days
@@ -116,7 +115,7 @@ def register_warehouse(spark: SparkSession, root: str, database: str) -> DataFra
     """
     parts = []
     for name in WAREHOUSE_TABLES:
-        register_view(spark, database, name, warehouse.committed_path(spark, root, name), TABLE_COLUMNS[name])
+        register_view(spark, database, name, warehouse.committed_query(spark, root, name, TABLE_COLUMNS[name]))
         parts.append(spark.table(f"`{database}`.`{name}`").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
     out = parts[0]
@@ -151,6 +150,24 @@ def resume_warehouse_build(
     return build_warehouse(spark, log_path, root, database, as_of)
 
 
+def _days(*columns: DataFrame) -> tuple[dt.date | None, ...]:
+    """The different days in one-column tables, None for rows without one; no more than the calendar has."""
+    found = columns[0]
+    for column in columns[1:]:
+        found = found.union(column)
+    return tuple(row[0] for row in found.distinct().collect())
+
+
+def _ordered_on(fact: DataFrame, days: tuple[dt.date | None, ...]) -> DataFrame:
+    """The rows of ``fact`` with these report dates; their range lets the scan skip files."""
+    known = [day for day in days if day is not None]
+    wanted = F.col("order_date").isNull() if None in days else F.lit(False)
+    if known:
+        wanted |= (F.col("order_date").between(F.lit(min(known)).cast("timestamp_ntz"), F.lit(max(known) + dt.timedelta(days=1)).cast("timestamp_ntz"))
+                   & report_date("order_date").isin(known))
+    return fact.filter(wanted)
+
+
 def refresh_after_landing(
     spark: SparkSession,
     log_root: str,
@@ -162,68 +179,46 @@ def refresh_after_landing(
     """Fold day folders landed on or after ``cutoff`` into a built warehouse.
 
     Only the new day folders of the log are read (partition filter on
-    ``log_date``). The fact's landing months from the cutoff on are replaced
-    by dynamic partition overwrite; overview and profit_customer are recomputed only for
-    the report dates the new rows fall on, profit_distribute also for the
+    ``log_date``). The fact gains a segment with these days, each dimension one with its new rows. Overview and
+    profit_customer are computed anew for the report dates the new rows fall on, profit_distribute also for the
     dates of any fact row whose key gained a dimension row (such a row now
-    joins once more); rows of other dates are carried over unchanged into the
-    new committed version. Dimensions are staged first and committed last, so
-    rerunning after a stop finds the same affected dates. The names in
-    ``database`` are moved to the new versions last. Returns the seven
+    joins once more). All seven tables are committed together, so a refresh that stops part-way changes nothing, and
+    running it again, or twice, leaves the same rows. The names in
+    ``database`` are moved to the new segments last. Returns the seven
     ``table_name, row_count`` rows as read through these names.
     """
+    first_day = F.lit(dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff)
     new_typed = type_order_log(read_days(spark, log_root, start=cutoff))
-    old = read_star(spark, root)
-    new_star = star.star_schema(new_typed)
-
-    # Stage the merged dimensions (old tuples plus new ones) without committing.
-    staged: dict[str, str] = {}
-    gained_keys: dict[str, DataFrame] = {}
-    for dim_name, (key, _) in ((f"dim_{d}", spec) for d, spec in DIMENSIONS.items()):
-        merged = old[dim_name].unionByName(new_star[dim_name]).distinct()
-        staged[dim_name] = warehouse.write_version(merged, root, dim_name)
-        gained = new_star[dim_name].join(old[dim_name], TABLE_COLUMNS[dim_name], "left_anti")
-        gained_keys[key] = gained.select(key).filter(F.col(key).isNotNull()).distinct()
-
-    # Landing months from the cutoff's onward are replaced in place. The cutoff
-    # month's rows landed before the cutoff are checkpointed first, so the
-    # overwrite never reads the files it replaces; rerunning gives the same rows.
-    cutoff_day = F.lit(dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff)
-    fact_folder = warehouse.committed_path(spark, root, "dim_order")
-    checkpoint_root(spark)
-    earlier = (spark.read.parquet(fact_folder)
-               .filter((F.col("landing_month") == F.trunc(cutoff_day, "month")) & (F.col("log_date") < cutoff_day))
-               .select(*FACT_COLUMNS, "log_date", "landing_month")
-               .checkpoint())
-    replaced = earlier.unionByName(stored_fact(new_typed))
-    (replaced.hint("rebalance", "landing_month").sortWithinPartitions("landing_month", "log_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_month").parquet(fact_folder))
-
-    fact = warehouse.read_table(spark, root, "dim_order", FACT_COLUMNS)
-    new_dates = new_typed.select(report_date("order_date").alias("report_date")).distinct()
-    key_dates = [fact.join(keys, key, "left_semi").select(report_date("order_date").alias("report_date"))
-                 for key, keys in gained_keys.items()]
-    distribute_dates = new_dates
-    for d in key_dates:
-        distribute_dates = distribute_dates.unionByName(d)
-    distribute_dates = distribute_dates.distinct()
-
-    merged_star = {name: warehouse.read_version(spark, root, name, staged[name], TABLE_COLUMNS[name])
-                   for name in staged}
-    merged_star["dim_order"] = fact
-    frames = insight_frames(merged_star, as_of)
-    for name, dates in (("overview", new_dates), ("profit_customer", new_dates),
-                        ("profit_distribute", distribute_dates)):
-        # Null-safe date match, so the NULL report date group is handled too.
-        d = dates.withColumnRenamed("report_date", "_d")
-        on = F.col("report_date").eqNullSafe(F.col("_d"))
-        kept = warehouse.read_table(spark, root, name, TABLE_COLUMNS[name]).join(d, on, "left_anti")
-        refreshed = frames[name].join(d, on, "left_semi").select(*TABLE_COLUMNS[name])
-        warehouse.write_table(kept.unionByName(refreshed), root, name)
-
-    for name, version in staged.items():
-        warehouse.commit_version(spark, root, name, version)
+    old, new_star = read_star(spark, root), star.star_schema(new_typed)
+    tables = {name: warehouse.committed_segments(spark, root, name) for name in WAREHOUSE_TABLES}
+
+    def add(name: str, rows: DataFrame, day_column: str | None, days: tuple[dt.date | None, ...], sort_by: list[str] | None = None) -> None:
+        segment = warehouse.Segment(warehouse.write_version(rows, root, name, sort_by=sort_by), days)
+        tables[name] = (day_column or tables[name][0], [*tables[name][1], segment])
+
+    def current(name: str) -> DataFrame:
+        return spark.sql(warehouse.segments_query(root, name, *tables[name], TABLE_COLUMNS[name]))
+
+    # Days from the cutoff on may have been folded in before; their rows count as replaced.
+    before = warehouse.read_table(spark, root, "dim_order", ["order_date", "log_date"]).filter(F.col("log_date") >= first_day)
+    touched = _days(*[rows.select(report_date("order_date")) for rows in (new_typed, before)])
+    add("dim_order", stored_fact(new_typed), "log_date", _days(new_typed.select("log_date"), before.select("log_date")), ["log_date"])
+
+    touched_by_keys = [spark.createDataFrame([(day,) for day in touched], "day date")]
+    for name, (key, _) in ((f"dim_{d}", spec) for d, spec in DIMENSIONS.items()):
+        segments = len(tables[name][1])
+        add(name, new_star[name].subtract(old[name]), None, ())
+        gained = spark.sql(warehouse.segments_query(root, name, None, tables[name][1][segments:], [key])).filter(F.col(key).isNotNull())
+        touched_by_keys.append(current("dim_order").join(gained, key, "left_semi").select(report_date("order_date")))
+
+    fact = current("dim_order")
+    merged = {name: current(name) for name in STAR_TABLES}
+    for names, days in ((("overview", "profit_customer"), touched), (("profit_distribute",), _days(*touched_by_keys))):
+        frames = insight_frames(merged | {"dim_order": _ordered_on(fact, days)}, as_of)
+        for name in names:
+            add(name, frames[name].select(*TABLE_COLUMNS[name]), "report_date", days)
+
+    warehouse.commit_tables(spark, root, tables)
     return register_warehouse(spark, root, database)
 
 

@@ -44,11 +44,10 @@ def register_parquet(
     return f"{database}.{name}"
 
 
-def register_view(spark: SparkSession, database: str, name: str, path: str, columns: list[str]) -> None:
-    """Let ``database.name`` show ``columns`` of the Parquet folder ``path``, instead of what it showed before."""
+def register_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Let ``database.name`` show the rows of ``query``, instead of what it showed before."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    shown = ", ".join(f"`{column}`" for column in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {shown} FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
 
 
 def register_landing(

@@ -100,6 +100,33 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         assert _table_rows(spark, root, name) == rows, name
 
 
+def test_refresh_stopped_half_way_changes_nothing(spark, monkeypatch):
+    landing, root = _scratch(), _scratch()
+    log = _store_rows(spark)
+    cutoff = dt.date(2024, 4, 8)
+    land_days(log.filter(F.col("log_date") < F.lit(cutoff)), landing)
+    warehouse.build_warehouse(spark, landing, root, "store_stopped", AS_OF)
+    built, files = {name: _table_rows(spark, root, name) for name in warehouse.WAREHOUSE_TABLES}, _file_digests(root)
+    land_days(log.filter(F.col("log_date") >= F.lit(cutoff)), landing)
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(storage, "commit_tables", stop)
+        with pytest.raises(RuntimeError):
+            warehouse.refresh_after_landing(spark, landing, root, "store_stopped", cutoff, AS_OF)
+    for name, rows in built.items():
+        assert _table_rows(spark, root, name) == rows, name
+        assert normalize(spark.table(f"store_stopped.{name}").collect()) == rows, name
+    warehouse.refresh_after_landing(spark, landing, root, "store_stopped", cutoff, AS_OF)
+    for name, rows in _expected(spark, landing).items():
+        assert _table_rows(spark, root, name) == rows, name
+    # What was built before is still there, byte for byte.
+    after = _file_digests(root)
+    assert files and all(after.get(path) == digest for path, digest in files.items())
+
+
 def _file_digests(folder):
     out = {}
     for base, _, files in os.walk(folder):
