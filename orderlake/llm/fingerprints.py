@@ -27,7 +27,7 @@ _LAST = 2**63 - 1
 def _whole_paragraphs(text: Column) -> Column:
     """Hex of the paragraphs' 128-bit hashes, added up in four words of 32 bits."""
     paragraphs = F.split(text, "\n")
-    hashes = [F.transform(paragraphs, lambda p: F.xxhash64(p)), F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(1)))]
+    hashes = [F.transform(paragraphs, lambda p: F.xxhash64(p)), F.transform(paragraphs, lambda p: F.xxhash64(F.lit(1), p))]
 
     def added(hashed: Column, shift: int) -> Column:
         return F.aggregate(hashed, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(_LOW)))
@@ -55,6 +55,20 @@ def fingerprint_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
                     F.transform("counts", lambda c: (2 * c - F.col("n")).cast("double")).alias("lanes")))
 
 
+def add_fingerprints(a: str | Column, b: str | Column, times: int = 1) -> Column:
+    """The fingerprint of a text to which the paragraphs of another are added, or from which they are taken with ``times=-1``."""
+    def parts(first: int, count: int, digits: int) -> Column:
+        def numbers(fingerprint: str | Column) -> Column:
+            text = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
+            return F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
+                               lambda i: F.conv(F.substring(text, i * digits + first, F.lit(digits)), 16, 10).cast("long"))
+
+        added = F.zip_with(numbers(a), numbers(b), lambda x, y: F.pmod(x + times * y, F.lit(16**digits)))
+        return F.array_join(F.transform(added, lambda x: F.lpad(F.hex(x), digits, "0")), "")
+
+    return F.concat(parts(1, 4, 8), parts(33, 2 * _SUMS, 4))
+
+
 def likeness(a: str, b: str) -> Column:
     """How alike two ``lanes`` columns are, from 0 to 1: an estimate of the share of runs in common."""
     def product(x: str, y: str) -> Column:
@@ -81,7 +95,8 @@ def with_next_text(docs: DataFrame, rows_per_bucket: int = 500, most_buckets: in
     split = Bucketizer(splits=splits, inputCol="_place", outputCol="bucket")
 
     def bucketed(rows: DataFrame) -> DataFrame:
-        return split.transform(rows.withColumn("_place", F.col("place").cast("double"))).drop("_place")
+        # A whole number, or Spark would not see that later groupings keep the rows together.
+        return split.transform(rows.withColumn("_place", F.col("place").cast("double"))).drop("_place").withColumn("bucket", F.col("bucket").cast("int"))
 
     # One row per bucket, so this window is small.
     by_bucket = Window.orderBy("bucket")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from orderlake.llm import similar_documents
-from orderlake.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness
+from orderlake.llm.fingerprints import add_fingerprints, fingerprint_edits, fingerprint_texts, likeness
 from orderlake.llm.mixing import fit_mixture, fit_pulls, mixture_rates, repeat_documents
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import best_fit, pack_documents
@@ -111,6 +111,16 @@ def test_fingerprints_follow_the_paragraphs(spark):
     assert last["edited_sha256"] == hashlib.sha256(b"z").hexdigest()
 
 
+def test_paragraphs_are_added_and_taken_without_the_others(spark):
+    lines = ["a first line of words", "é and more", "", "a first line of words", "the last"]
+    texts = {1: lines, 2: lines[:2] + lines[3:4], 3: lines[2:3] + lines[4:], 4: ["other"]}
+    prints = fingerprint_texts(spark.createDataFrame([(i, "\n".join(part)) for i, part in texts.items()], DOCS), ["doc_id"])
+    whole, part, rest, other = (row["fingerprint"] for row in prints.orderBy("doc_id").collect())
+    found = spark.createDataFrame([(whole, part, rest, other)], ["whole", "part", "rest", "other"]).select(
+        add_fingerprints("part", "rest"), add_fingerprints("whole", "rest", -1), add_fingerprints(add_fingerprints("whole", "other"), "other", -1))
+    assert tuple(found.first()) == (whole, part, whole)
+
+
 def test_likeness_survives_a_word_in_front(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(words[:200] + words[201:])), (4, " ".join(f"v{i}" for i in range(400)))]
