@@ -63,26 +63,32 @@ def _outline(shingles: np.ndarray) -> np.ndarray:
 def _describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size, signature and outline, and shingles that recur within a task."""
     names = ["doc_id", "size", "first", "second", "outline"]
-    held, held_size = [], 0
+    held, filled = np.empty(_COUNTED_TOGETHER, np.uint64), 0
 
     def recurring() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= 3
-        n = int(often.sum())
+        # Sorted in place: this is most of the memory that a task takes.
+        values = held[:filled]
+        values.sort()
+        thrice = np.flatnonzero(values[2:] == values[:-2])
+        starts = thrice[np.append(True, values[thrice[1:]] != values[thrice[:-1]])[: len(thrice)]]
+        counts = np.searchsorted(values, values[starts], side="right") - starts
+        n = len(starts)
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.array(counts[often].astype(np.int64)),
-             pa.array(values[often].view(np.int64)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int64()))], names)
+            [pa.nulls(n, pa.int64()), pa.array(counts.astype(np.int64)),
+             pa.array(values[starts].view(np.int64)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int64()))], names)
 
     for batch in batches:
         rows, outlines = [], []
         for shingles in shingle_sets(batch.column(1)):
             outlines.append(_outline(shingles))
             rows.append((len(shingles), mixed(shingles, 1).sum(dtype=np.uint64), mixed(shingles, 2).sum(dtype=np.uint64)))
-            held.append(shingles)
-            held_size += len(shingles)
-            if held_size > _COUNTED_TOGETHER:
-                yield recurring()
-                held, held_size = [], 0
+            for start in range(0, len(shingles), _COUNTED_TOGETHER):
+                part = shingles[start : start + _COUNTED_TOGETHER]
+                if filled + len(part) > len(held):
+                    yield recurring()
+                    filled = 0
+                held[filled : filled + len(part)] = part
+                filled += len(part)
         table = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
         ends = pa.array(np.cumsum([0, *map(len, outlines)], dtype=np.int32))
         outline = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *outlines])))
