@@ -34,7 +34,7 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
 def step_powers(length: int) -> list[np.ndarray]:
     """Powers of the rolling hash's step and of its inverse, at least ``length`` of each."""
     if not _powers or len(_powers[0]) < length:
-        size = max(length, 2 * SLICE_BYTES)
+        size = max(length, SLICE_BYTES + 1)
         _powers[:] = []
         for base in (_STEP, pow(_STEP, -1, 2**64)):
             steps = np.full(size, base, np.uint64)

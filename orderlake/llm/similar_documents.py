@@ -38,6 +38,8 @@ from orderlake.llm.tables import small, stored
 # shingles are compared, never the result.
 MOST_FREQUENT = 50_000
 _COUNTED_TOGETHER = 4_000_000
+# Shingles that a task hands on at once.
+_LISTED_TOGETHER = 200_000
 # Outlines have this many 64-bit words at least.
 _OUTLINE_WORDS = 8
 # Documents of one shingle that one comparison block holds, and texts that are compared with one leader in one place.
@@ -101,11 +103,16 @@ def _prefixes(frequent: np.ndarray, parts: np.ndarray, percent: int):
 
     ``part`` splits the documents of a very frequent shingle; it is -1 for all others.
     """
+    def listed(tokens: list[np.ndarray], split: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(split)), pa.array(np.concatenate(owners))],
+            ["shingle", "part", "doc_id"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            tokens, owners, split = [], [], []
+            tokens, owners, split, held = [], [], [], 0
             for doc_id, draw, shingles in zip(ids, (mixed(ids.astype(np.int64).view(np.uint64)) >> np.uint64(1)).tolist(), shingle_sets(batch.column(1))):
                 name = mixed(shingles, 1).sum(dtype=np.uint64).tobytes() + mixed(shingles, 2).sum(dtype=np.uint64).tobytes()
                 if len(shingles) == 0 or name in seen:
@@ -123,10 +130,12 @@ def _prefixes(frequent: np.ndarray, parts: np.ndarray, percent: int):
                 tokens.append(shingles[first])
                 split.append(part[first])
                 owners.append(np.full(length, doc_id, np.int64))
+                held += length
+                if held > _LISTED_TOGETHER:
+                    yield listed(tokens, split, owners)
+                    tokens, owners, split, held = [], [], [], 0
             if tokens:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(split)), pa.array(np.concatenate(owners))],
-                    ["shingle", "part", "doc_id"])
+                yield listed(tokens, split, owners)
     return run
 
 

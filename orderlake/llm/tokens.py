@@ -21,10 +21,10 @@ from orderlake.llm.shingles import mixed, step_powers
 from orderlake.llm.tables import text_buffer, text_slices
 
 # Words and ids that a worker remembers, the longest word merged here, and the bytes of text encoded at once.
-_REMEMBERED = 1 << 20
-_REMEMBERED_IDS = 1 << 23
+_REMEMBERED = 1 << 19
+_REMEMBERED_IDS = 1 << 22
 _LONGEST = 64
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE, _LETTER, _DIGIT, _OTHER, _UNUSUAL = range(5)
 _NO_RANK = np.int32(2**31 - 1)
