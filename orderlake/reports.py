@@ -19,6 +19,7 @@ from orderlake.operators import (
     baskets,
     customers,
     dashboard,
+    demand,
     economics,
     identity,
     insights,
@@ -27,9 +28,13 @@ from orderlake.operators import (
     quality,
     rankings,
     regional,
+    returning,
+    revisions,
     star,
     trends,
 )
+from orderlake.plans import constrained as constrained_jobs
+from orderlake.plans import cube as cube_jobs
 from orderlake.plans import quarantine as quarantine_jobs
 from orderlake.plans import synth
 from orderlake.plans import warehouse as warehouse_jobs
@@ -49,6 +54,7 @@ from orderlake.sources.order_log import encode_order_log, read_order_log, read_r
 
 # Fixed parameters of the reports, so results are reproducible.
 AS_OF = dt.date(2024, 12, 31)
+DEMAND_AS_OF = dt.date(2024, 12, 3)
 DATABASE = "orderlake"
 
 
@@ -399,6 +405,23 @@ def upsert_orders_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.latest_orders(typed_log(spark, tables_dir))
 
 
+# --- differences explained -----------------------------------------------------------
+
+def overview_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.overview_revisions(typed_log(spark, tables_dir))
+
+
+def reconcile_profit_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _star(spark, tables_dir)
+    return revisions.reconcile_profit_tables(
+        tables, insights.overview(tables["dim_order"]), insights.profit_distribute(tables, AS_OF))
+
+
+def delivery_effect_on_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over the log of members, who have an id of their own."""
+    return returning.delivery_effect_on_return(read_order_log(spark, _path(tables_dir, "member_log")), AS_OF, window_days=90)
+
+
 # --- warehouse jobs ------------------------------------------------------------------
 # These run their job eagerly, writing under a fresh folder of the session's
 # checkpoint root, and return the job's summary as a lazy DataFrame.
@@ -418,6 +441,15 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _path(tables_dir, "order_log"), scratch_folder(spark, "warehouse"), DATABASE, AS_OF)
 
 
+def build_constrained_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constrained_jobs.build_constrained_star(spark, _path(tables_dir, "order_log"), scratch_folder(spark, "constrained"))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube_jobs.build_sales_cube(
+        spark, _path(tables_dir, "order_log"), scratch_folder(spark, "warehouse"), DATABASE, AS_OF)
+
+
 def quarantine_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_folder(spark, "quarantine")
     quarantine_jobs.quarantine_order_log(raw_log(spark, tables_dir), f"{out}/clean", f"{out}/quarantined")
@@ -448,6 +480,10 @@ def detect_anomalous_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.detect_anomalous_days(dim_order(spark, tables_dir), weeks=8, threshold=3.0)
 
 
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.forecast_product_demand(dim_order(spark, tables_dir), DEMAND_AS_OF, horizon_days=28)
+
+
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.recommend_products(dim_order(spark, tables_dir), k=5)
 

@@ -19,9 +19,9 @@ def data_dir(scale: str) -> str:
 
 
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB with views order_log, address and product."""
+    """Run ``sql`` in DuckDB with views order_log, member_log, address and product."""
     con = duckdb.connect()
-    for name in ("order_log", "address", "product"):
+    for name in ("order_log", "member_log", "address", "product"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
