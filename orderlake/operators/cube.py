@@ -1,17 +1,19 @@
 """The sales cube: the dashboard's figures for every combination of its filters.
 
-Orders are first summed at the finest level per customer. All
-combinations of levels are then grouped from these sums in one pass, still per customer, and
-only then counted, so distinct customers are exact at every level and a busy
-group is combined before each shuffle.
+Money, units and orders add up, so they are summed once at the finest level and
+every combination of levels is grouped from these few sums. Customers don't add
+up. But of a customer's rows with one value of a combination, exactly one is the
+first in a given order, and firsts do add up. Each row therefore carries a bit
+for every combination in which it is a first. So the log is never copied for
+each combination, and distinct customers are exact at every level.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from itertools import product
+from itertools import permutations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.ages import age_calendar, band_dashboard
@@ -31,13 +33,38 @@ CUBE_COLUMNS = ["time_level", "period_start", "place_level", "province", "produc
                 "age_level", "age_type", "orders", "customers", "units", "total_revenue", "total_cost", "total_profit"]
 
 
-def _level(dimension: str) -> Column:
-    """The finest level of a dimension whose last column the row is grouped by."""
-    coarse, *finer = LEVELS[dimension]
-    name = F.lit(coarse)
-    for level in finer:
-        name = F.when(F.grouping(LEVELS[dimension][level][-1]) == 0, F.lit(level)).otherwise(name)
-    return name.alias(dimension)
+# Every combination of levels with the columns it groups by; its place here is its bit.
+_COMBINATIONS = [(dict(zip(LEVELS, names)), frozenset(column for dimension, name in zip(LEVELS, names) for column in LEVELS[dimension][name]))
+                 for names in product(*LEVELS.values())]
+
+
+def _sort_orders() -> list[tuple[tuple[str, ...], list[int]]]:
+    """Few orders of the group columns in which every combination is the start of one.
+
+    With each order come its new combinations: for every number of leading columns, their bits.
+    """
+    left = {columns: 1 << bit for bit, (_, columns) in enumerate(_COMBINATIONS)}
+    orders = list(permutations(_GROUPS))
+    chosen = []
+    while left:
+        starts = {order: [frozenset(order[:n]) for n in range(len(order) + 1)] for order in orders}
+        best = max(orders, key=lambda order: sum(start in left for start in starts[order]))
+        chosen.append((best, [left.pop(start, 0) for start in starts[best]]))
+    return chosen
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """Add ``_firsts`` to distinct rows of a customer and the group columns: the combinations in which a row is its customer's first."""
+    marked = rows.withColumn("_firsts", F.lit(0).cast("long"))
+    for order, bits in _sort_orders():
+        # One shuffle by customer serves all these windows.
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        # The first column that differs from the row before: the row is new to each combination that includes it.
+        new = F.when(F.row_number().over(window) == 1, F.lit(sum(bits)).cast("long"))
+        for place, column in enumerate(order, 1):
+            new = new.when(~F.lag(column).over(window).eqNullSafe(F.col(column)), F.lit(sum(bits[place:])).cast("long"))
+        marked = marked.withColumn("_firsts", F.col("_firsts") + new)
+    return marked
 
 
 def sales_cube(typed: DataFrame, as_of: dt.date | str | None) -> DataFrame:
@@ -46,21 +73,26 @@ def sales_cube(typed: DataFrame, as_of: dt.date | str | None) -> DataFrame:
     Columns finer than a row's level are NULL, and so are values missing from the
     log; the ``*_level`` columns tell them apart.
     """
-    finest = typed.select(
+    rows = typed.select(
         period_start("order_date", "year").alias("year"), period_start("order_date", "month").alias("month"),
         "province", "category", "sub_category", band_dashboard(age_calendar("birth_date", as_of)).alias("age_type"),
-        "customer_id", "product_number", "revenue", "cost", "profit",
-    ).groupBy(*_GROUPS, "customer_id").agg(
+        "customer_id", "product_number", "revenue", "cost", "profit")
+    sums = rows.groupBy(*_GROUPS).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("product_number").alias("units"),
         *[total(name, name) for name in ("revenue", "cost", "profit")])
+    buyers = _first_rows(rows.filter(F.col("customer_id").isNotNull()).select("customer_id", *_GROUPS).distinct())
+    finest = sums.unionByName(buyers.groupBy(*_GROUPS, "_firsts").agg(F.count(F.lit(1)).alias("_buyers")), allowMissingColumns=True)
 
-    sums = ["orders", "units", "revenue", "cost", "profit"]
-    combinations = [[column for level in levels for column in level] + ["customer_id"]
-                    for levels in product(*[list(levels.values()) for levels in LEVELS.values()])]
-    per_customer = (finest.groupingSets([[F.col(c) for c in columns] for columns in combinations], *_GROUPS, "customer_id")
-                    .agg(*[_level(dimension) for dimension in LEVELS], *[F.sum(name).alias(name) for name in sums]))
-    return (per_customer.groupBy(*LEVELS, *_GROUPS)
-            .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), F.sum("units").alias("units"),
+    combinations = F.array(*[
+        F.struct(*[F.lit(name).alias(dimension) for dimension, name in levels.items()],
+                 *[(F.col(column) if column in columns else F.lit(None).cast(rows.schema[column].dataType)).alias(column) for column in _GROUPS],
+                 F.lit(1 << bit).cast("long").alias("_bit"))
+        for bit, (levels, columns) in enumerate(_COMBINATIONS)])
+    measures = ["orders", "units", "revenue", "cost", "profit", "_firsts", "_buyers"]
+    customers = F.sum(F.when(F.col("_firsts").bitwiseAND(F.col("_bit")) != 0, F.col("_buyers")))
+    return (finest.select(F.inline(combinations), *measures)
+            .groupBy(*LEVELS, *_GROUPS)
+            .agg(F.sum("orders").alias("orders"), F.coalesce(customers, F.lit(0)).alias("customers"), F.sum("units").alias("units"),
                  *[total(name) for name in ("revenue", "cost", "profit")])
             .withColumn("period_start", F.when(F.col("time_level") == "month", F.col("month")).otherwise(F.col("year")))
             .select(*CUBE_COLUMNS))

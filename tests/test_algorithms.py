@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import duck_rows, normalize
-from orderlake.operators import approximate, baskets, customers, identity, latest
+from orderlake.operators import approximate, baskets, cube, customers, identity, latest
 from orderlake.operators.approximate import (
     EXACT_DAILY_DISTINCT_CUSTOMERS_SQL,
     EXACT_DISTINCT_CUSTOMERS_BY_PROVINCE_SQL,
@@ -262,3 +262,21 @@ def test_pairs_of_a_large_basket_are_made_by_several_tasks(spark):
             spark.conf.set(name, value)
     together = baskets.products_bought_together(orders).collect()
     assert [tuple(row) for row in together] == [("p0000", "p0001", 2)]
+
+
+def test_cube_marks_each_customers_first_rows_without_copying_any(spark):
+    # Made-up customers whose rows differ in some group columns only; None is a value of its own.
+    months = [dt.date(2023, 5, 1), dt.date(2023, 6, 1), dt.date(2024, 5, 1), None]
+    rows = {(f"c{i % 7}", month and month.replace(month=1), month, f"p{i % 3}", f"k{i % 2}", f"s{i % 4}", f"b{i % 5 // 3}")
+            for i in range(90) for month in [months[i * i % 4]]}
+    names = ["customer_id", *cube._GROUPS]
+    table = spark.createDataFrame(sorted(rows, key=str), "customer_id string, year date, month date, province string, category string, sub_category string, age_type string")
+    marked = cube._first_rows(table).collect()
+    assert len(marked) == len(rows)
+    for bit, (_, columns) in enumerate(cube._COMBINATIONS):
+        places = [i for i, name in enumerate(names) if name in columns]
+        firsts = Counter(tuple(row[i] for i in places) for row in marked if row["_firsts"] >> bit & 1)
+        customers_of = defaultdict(set)
+        for row in rows:
+            customers_of[tuple(row[i] for i in places)].add(row[0])
+        assert firsts == {group: len(ids) for group, ids in customers_of.items()}
