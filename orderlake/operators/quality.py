@@ -88,7 +88,7 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", reasons)
 
 
-def _keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """Rows where ``condition`` holds, with the condition evaluated once per row.
 
     A plain ``filter`` is pushed below the projection that types the text, and
@@ -108,7 +108,7 @@ def economics_mismatch(typed: DataFrame) -> DataFrame:
                      *[e.alias(f"{n}_calc") for n, e in calc.items()])
     cond = (_differs(F.col("revenue"), F.col("revenue_calc")) | _differs(F.col("cost"), F.col("cost_calc"))
             | _differs(F.col("profit"), F.col("profit_calc")))
-    return _keep_rows(t, cond).select("order_id", "log_date", "revenue", "revenue_calc", "cost", "cost_calc",
+    return keep_rows(t, cond).select("order_id", "log_date", "revenue", "revenue_calc", "cost", "cost_calc",
                                       "profit", "profit_calc")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 import tempfile
 
 import pytest
@@ -249,3 +250,9 @@ def test_a_merge_with_a_start_needs_a_table(spark, tmp_path):
     with pytest.raises(ValueError, match="no committed version"):
         storage.require_table_before(spark, str(tmp_path), "current_orders", "2023-01-05")
     assert storage.require_table_before(spark, str(tmp_path), "current_orders", None) is False
+
+
+def test_quarantine_does_not_type_texts_again_to_filter_them(spark):
+    from orderlake.plans.quarantine import split_order_log
+    for rows in split_order_log(_store_rows(spark)):
+        assert not re.search("Filter .*RLIKE", rows._jdf.queryExecution().optimizedPlan().toString())
