@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import as_date_literal, report_date
+from orderlake.operators.best_products import best_products
 from orderlake.operators.ordering import with_global_position
 from orderlake.operators.trends import daily_totals
 
@@ -189,7 +190,7 @@ def recommend_products(fact: DataFrame, k: int = 5, rank: int = 10) -> DataFrame
 
     Customers and products get dense integer ids from distributed global
     positions (no driver-side label index), the model factorizes the
-    customer-product count matrix, and ``recommendForAllUsers`` scores each
+    customer-product count matrix, and ``best_products`` finds each
     customer's top ``k`` in blocks.
     """
     pairs = (fact.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
@@ -201,9 +202,8 @@ def recommend_products(fact: DataFrame, k: int = 5, rank: int = 10) -> DataFrame
     ratings = pairs.join(customers, "customer_id").join(products, "product_id")
     als = ALS(userCol="_user", itemCol="_item", ratingCol="purchases", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5)
-    recs = als.fit(ratings).recommendForAllUsers(k)
-    exploded = recs.select("_user", F.posexplode("recommendations").alias("_pos", "_rec"))
-    return (exploded.join(customers, "_user")
-            .join(products, exploded["_rec._item"] == products["_item"])
+    model = als.fit(ratings)
+    return (best_products(model.userFactors, model.itemFactors, k, rank)
+            .join(customers, "_user").join(products, "_item")
             .select("customer_id", (F.col("_pos") + 1).cast("int").alias("rank"), "product_id",
-                    F.col("_rec.rating").cast("double").alias("score")))
+                    F.col("rating").cast("double").alias("score")))

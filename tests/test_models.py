@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from orderlake import reports
 from orderlake.operators import models
+from orderlake.operators.best_products import best_products
 from orderlake.schema import FACT_COLUMNS, TYPED_LOG_SCHEMA
 
 
@@ -101,3 +103,23 @@ def test_recommendations_follow_similar_customers(spark):
     assert recs
     for r in recs:
         assert r.product_id[0] == ("p" if r.customer_id.startswith("a") else "q")
+
+
+def test_best_products_are_those_of_all_scores(spark):
+    # Made-up factors; the first 50 customers share one vector, and more products than one block holds.
+    draw = np.random.default_rng(0)
+    users, items = (draw.normal(size=(n, 4)).astype(np.float32) for n in (300, 9000))
+    users[:50] = users[0]
+    frames = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>") for rows in (users, items)]
+    found = best_products(*frames, k=3, rank=4)
+    assert found.count() == 900
+    scores = users @ items.T
+    for row in found.collect():
+        assert row._item == np.argsort(-scores[row._user])[row._pos]
+        assert abs(row.rating - scores[row._user, row._item]) < 1e-4
+
+
+def test_fewer_products_than_wanted_are_all_returned(spark):
+    users = spark.createDataFrame([(7, [1.0, 0.0])], "id int, features array<float>")
+    items = spark.createDataFrame([(1, [0.0, 0.0]), (2, [-1.0, 0.0])], "id int, features array<float>")
+    assert [(r._user, r._pos, r._item) for r in best_products(users, items, k=5, rank=2).orderBy("_pos").collect()] == [(7, 0, 1), (7, 1, 2)]
