@@ -2,17 +2,16 @@
 
 The landed log is read as a file stream: each new day folder is picked up by
 the next micro-batch, typed with the same strict rules as the batch reader.
-Progress (which files were read) and aggregation state live in the query's
+Progress (which files were read) lives in the query's
 checkpoint folder, so a stopped query restarts where it left off; sinks are
 idempotent per micro-batch, so a batch replayed after a failure writes the
 same files again instead of adding rows twice.
 
 * ``ingest_fact_stream`` appends typed fact rows through Spark's file sink,
   whose commit log makes each row appear exactly once for readers.
-* ``run_profit_customer_stream`` keeps exact per (report_date, customer_id)
-  totals in the state store and writes each batch's changed groups to its own
-  batch folder; the current table is the latest version of every group. Late
-  rows simply update the group they belong to. The daily overview is derived
+* ``run_profit_customer_stream`` writes each batch's totals per (report_date, customer_id) to
+  the batch's own folder; the current table adds up all batches. So a late row counts in the group it belongs
+  to, and the stream keeps no state that would grow with the log. The daily overview is derived
   from it: distinct customers per day are the customer groups of that day.
 """
 
@@ -21,14 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.calendar import report_date
-from orderlake.operators.aggregates import total
+from orderlake.operators import insights
 from orderlake.schema import FACT_COLUMNS, RAW_LOG_SCHEMA, TOTAL
 from orderlake.sources.order_log import type_order_log
 
 GROUP_KEYS = ["report_date", "customer_id"]
-PROFIT_CUSTOMER_COLUMNS = ["report_date", "customer_id", "num_order_id", "total_revenue", "total_cost",
-                           "total_profit"]
+TOTALS = ["total_revenue", "total_cost", "total_profit"]
 
 
 def read_log_stream(spark: SparkSession, log_root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,15 +64,12 @@ def run_profit_customer_stream(
     spark: SparkSession, log_root: str, out_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Maintain per-day, per-customer totals from the landed log stream."""
-    groups = (read_log_stream(spark, log_root, files_per_batch)
-              .groupBy(report_date("order_date").alias("report_date"), "customer_id")
-              .agg(F.count("order_id").alias("num_order_id"), total("revenue"), total("cost"), total("profit")))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch harmless.
-        batch.write.mode("overwrite").parquet(f"{out_root}/updates/batch={batch_id}")
+        insights.profit_customer(batch).write.mode("overwrite").parquet(f"{out_root}/totals/batch={batch_id}")
 
-    query = (groups.writeStream.outputMode("update")
+    query = (read_log_stream(spark, log_root, files_per_batch)
+             .writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
@@ -84,11 +78,9 @@ def run_profit_customer_stream(
 
 
 def current_profit_customer(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest totals of every (report_date, customer_id) group."""
-    updates = spark.read.parquet(f"{out_root}/updates")
-    latest = F.max_by(F.struct(*[c for c in PROFIT_CUSTOMER_COLUMNS[2:]]), F.col("batch")).alias("_v")
-    return (updates.groupBy(*GROUP_KEYS).agg(latest)
-            .select(*GROUP_KEYS, *[F.col(f"_v.{c}").alias(c) for c in PROFIT_CUSTOMER_COLUMNS[2:]]))
+    """The totals of every (report_date, customer_id) group over all batches."""
+    return (spark.read.parquet(f"{out_root}/totals").groupBy(*GROUP_KEYS)
+            .agg(F.sum("num_order_id").alias("num_order_id"), *[F.sum(c).cast(TOTAL).alias(c) for c in TOTALS]))
 
 
 def overview_from_groups(groups: DataFrame) -> DataFrame:

@@ -190,6 +190,15 @@ def test_streams_survive_a_restart(spark):
     assert normalize(ingest.overview_from_groups(groups).collect()) == normalize(insights.overview(fact).collect())
 
 
+def test_totals_stream_keeps_no_state_for_late_rows(spark):
+    landing, out = _scratch(), _scratch()
+    for day in (dt.date(2024, 4, 8), dt.date(2024, 4, 9)):  # the same order day, landed twice
+        land_days(raw_log(spark, [raw_row(ORDERS[0], order_id=f"o{day}", log_date=day)]), landing)
+        ingest.run_profit_customer_stream(spark, landing, out, f"{out}/progress")
+    assert [row.num_order_id for row in ingest.current_profit_customer(spark, out).collect()] == [2]
+    assert "state" not in os.listdir(f"{out}/progress")
+
+
 def test_quarantine_puts_every_row_in_exactly_one_output(spark):
     from orderlake.plans.quarantine import quarantine_order_log
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "order_log.parquet")
