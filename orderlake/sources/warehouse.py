@@ -79,7 +79,7 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
         df = df.hint("rebalance", *partition_by)
     if partition_by or sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path(root, name)}/v={version}")

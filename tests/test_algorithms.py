@@ -149,6 +149,18 @@ def test_latest_orders_merge_is_order_independent(spark):
     assert got["o2"][0] == dt.date(2024, 1, 3)
 
 
+def test_only_orders_landed_more_than_once_are_shuffled_whole(spark):
+    rows = [{"order_id": oid, "log_date": dt.date(2024, 1, day), "product_number": day}
+            for oid, day in (("o1", 1), ("o2", 1), ("o2", 2), ("o3", 2), ("o3", 2), (None, 3))]
+    typed = _typed(spark, rows)
+    found = latest.latest_orders(typed)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "LeftAnti, BuildRight" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r.order_id, r.product_number) for r in found.collect()) == [("o1", 1), ("o2", 2), ("o3", 2)]
+    # With too many repeated ids to send to every task, the rows are the same.
+    assert normalize(latest.latest_orders(typed, sent_ids=1).collect()) == normalize(found.collect())
+
+
 def _draw(seed, tag, key):
     digest = hashlib.md5(f"{seed}:{tag}:{key}".encode()).hexdigest()
     return int(digest[:15], 16)
