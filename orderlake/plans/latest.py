@@ -3,7 +3,8 @@
 Each call merges the landed days in a range into the stored table keyed by
 order id: a row from a later landing day replaces the stored version, and the
 merged table is committed as a new version, so readers see either the old or
-the new table. Merging the same days again leaves the content unchanged, and
+the new table. Days whose rows the table already holds are left out, and if that is all of them, nothing is
+written. So merging the same days again leaves the table as it is, and
 merging day by day or in one call gives the same table.
 """
 
@@ -12,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.latest import latest_orders, merge_latest
+from orderlake.schema import LOG_COLUMNS
 from orderlake.sources import warehouse
 from orderlake.sources.landing import read_days
 from orderlake.sources.order_log import type_order_log
@@ -30,9 +33,29 @@ def merge_landed_days(
 ) -> DataFrame:
     """Merge the landed days in ``[start, end]`` into the current-orders table; return it."""
     landed = type_order_log(read_days(spark, log_root, start, end))
-    if not warehouse.require_table_before(spark, root, TABLE, start):
-        merged = latest_orders(landed)
-    else:
-        merged = merge_latest(warehouse.read_table(spark, root, TABLE), landed)
-    warehouse.write_table(merged, root, TABLE)
+    exists = warehouse.require_table_before(spark, root, TABLE, start)
+    newest = latest_orders(landed)
+    if not exists:
+        warehouse.write_table(newest, root, TABLE)
+        return warehouse.read_table(spark, root, TABLE)
+    current = warehouse.read_table(spark, root, TABLE)
+    days = _changed_days(current, newest)
+    if days:
+        changed = newest.filter(F.col("log_date").isin(days) | F.col("log_date").isNull())
+        warehouse.write_table(merge_latest(current, changed), root, TABLE)
     return warehouse.read_table(spark, root, TABLE)
+
+
+def _changed_days(current: DataFrame, newest: DataFrame) -> list[dt.date | None]:
+    """Landing days whose rows in ``newest`` are not exactly the ones in ``current``.
+
+    Days are compared by their number of rows and the sum of the rows' hashes, so no row is moved.
+    """
+    def digest(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("log_date").agg(F.struct(
+            F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *LOG_COLUMNS).cast("decimal(20,0)")) for seed in (1, 2)]).alias(name))
+
+    stored = digest(current, "_stored").withColumnRenamed("log_date", "_day")
+    compared = digest(newest, "_new").join(stored, F.col("log_date").eqNullSafe(F.col("_day")), "left")
+    # One value per calendar day at most.
+    return [row.log_date for row in compared.filter(~F.col("_new").eqNullSafe(F.col("_stored"))).select("log_date").collect()]

@@ -29,6 +29,7 @@ def land_days(log: DataFrame, root: str) -> None:
      .hint("rebalance", "log_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("compression", "zstd")
      .partitionBy("log_date")
      .parquet(root))
 

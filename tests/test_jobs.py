@@ -15,6 +15,7 @@ from table_checks import normalize
 from fixture import ORDERS, raw_log, raw_row
 from orderlake.operators import insights, star
 from orderlake.plans import warehouse
+from orderlake.plans.latest import TABLE as CURRENT_ORDERS, merge_landed_days
 from orderlake.sources import warehouse as storage
 from orderlake.sources.catalog import register_landing
 from orderlake.sources.landing import land_days, read_days, rewrite_days_distinct
@@ -265,3 +266,18 @@ def test_quarantine_does_not_type_texts_again_to_filter_them(spark):
     from orderlake.plans.quarantine import split_order_log
     for rows in split_order_log(_store_rows(spark)):
         assert not re.search("Filter .*RLIKE", rows._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_merging_landed_orders_again_writes_nothing(spark, tmp_path):
+    log, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    land_days(raw_log(spark), log)
+    merge_landed_days(spark, log, root, end="2024-04-07")
+    merged = merge_landed_days(spark, log, root, start="2024-04-08").collect()
+    assert sorted(r.order_id for r in merged) == ["o1", "o2", "o3", "o4", "o5"]
+    version = storage.committed_version(spark, root, CURRENT_ORDERS)
+    assert sorted(merge_landed_days(spark, log, root, start="2024-04-07").collect()) == sorted(merged)
+    assert storage.committed_version(spark, root, CURRENT_ORDERS) == version
+    # An order landed again on a later day replaces its row.
+    land_days(raw_log(spark, [raw_row(ORDERS[0], log_date=dt.date(2024, 4, 9), product_number="7")]), log)
+    after = {r.order_id: r.product_number for r in merge_landed_days(spark, log, root, start="2024-04-08").collect()}
+    assert after == {r.order_id: r.product_number for r in merged} | {"o1": 7}
