@@ -277,8 +277,8 @@ def _agreeing(pairs: DataFrame, texts: DataFrame, how, kind: pa.DataType, sql_ki
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share shingles in both hash orders' prefixes and reach the similarity."""
-    both = _agreeing(stored(pairs, "candidates"), texts, _outer_shingles(percent), pa.int32(), "int")
+    """The stored ``pairs`` (a, b) whose sets share shingles in both hash orders' prefixes and reach the similarity."""
+    both = _agreeing(pairs, texts, _outer_shingles(percent), pa.int32(), "int")
     return _agreeing(both, texts, _whole_sets(percent), pa.int64(), "long")
 
 
@@ -348,9 +348,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
                    .select(F.col("leader_class").alias("a"), F.col("doc_id_class").alias("b"), "common")
                    .join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
                    .filter(_close_outlines(F.col("x"), F.col("y"), F.col("n"), F.col("m"), percent)).select("a", "b", "common"), "stars")
-    links = _linked(stars.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b"), known, percent)
+    nearest_leaders = stars.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b")
+    links = _linked(stored(nearest_leaders, "candidates"), known, percent)
     groups = connected_components(links)
-    more = _linked(_apart_still(stars, groups), known, percent)
+    more = _linked(stored(_apart_still(stars, groups), "candidates"), known, percent)
     if not more.isEmpty():
         links = links.union(more)
         groups = connected_components(links)
@@ -358,7 +359,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # First every text meets its nearest one of another group, which joins most of what belongs together.
     holding = stored(shared.select("shingle", "doc_id").join(class_of, "doc_id").select("shingle", F.col("class").alias("node")).distinct(), "holding")
     for nearest in (True, False):
-        more = _linked(_across_groups(holding, groups, outlines, percent, nearest), known, percent)
+        close = stored(_across_groups(holding, groups, outlines, percent, nearest), "candidates")
+        # Groups only merge, so a text without a close one in another group now never gets one later.
+        holding = holding.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+        more = _linked(close, known, percent)
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
-from orderlake.llm import similar_documents
 from orderlake.llm.fingerprints import add_fingerprints, fingerprint_edits, fingerprint_texts, likeness
 from orderlake.llm.mixing import fit_mixture, fit_pulls, mixture_rates, repeat_documents
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import best_fit, pack_documents
+from orderlake.llm import similar_documents
 from orderlake.llm.similar_documents import similar_groups
 from orderlake.llm.token_totals import commit_changes, token_totals
 from orderlake.llm.tokens import default_tokenizer
@@ -213,6 +213,20 @@ def _found_groups(spark, texts):
     return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
 
 
+def test_texts_without_a_close_one_are_compared_across_groups_once(spark, monkeypatch):
+    searched, search = [], similar_documents._across_groups
+
+    def counted(holding, *rest):
+        searched.append(holding.count())
+        return search(holding, *rest)
+
+    monkeypatch.setattr(similar_documents, "_across_groups", counted)
+    # Made-up texts with a passage in common: 16 of 24 shingles for each two, which is too few for a link.
+    texts = {doc: " ".join([f"p{place}" for place in range(20)] + [f"w{doc}x{place}" for place in range(4)]) for doc in range(6)}
+    assert {component for _, component in _found_groups(spark, texts).values()} == set(texts)
+    assert searched[0] > 0 and searched[1] == 0
+
+
 def test_near_copies_match_brute_force(spark):
     draw = random.Random(11)
     base = [[f"w{draw.randrange(400)}" for _ in range(60)] for _ in range(12)]
