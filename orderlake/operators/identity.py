@@ -16,6 +16,9 @@ date and phone, in the order the versions were landed (type-2 history).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from orderlake.operators.sql_base import with_star
 from orderlake.session import checkpoint_root
 
 ATTRIBUTES = ["customer_name", "birth_date", "phone_number"]
+_LANDING_ORDER = ["order_date", "order_id", *ATTRIBUTES]
 
 
 def link_customers_by_phone(typed: DataFrame) -> DataFrame:
@@ -53,46 +57,26 @@ def link_customers_by_phone(typed: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"), "group_size")
 
 
+def _run_starts(rows: DataFrame, *within: str) -> DataFrame:
+    """The rows whose attributes differ from the row before, per customer or within smaller parts of a customer."""
+    before = Window.partitionBy("customer_id", *within).orderBy(*_LANDING_ORDER)
+    marked = rows.select("*", F.row_number().over(before).alias("_place"), *[F.lag(a).over(before).alias(f"_last_{a}") for a in ATTRIBUTES])
+    # eqNullSafe: a NULL attribute equals NULL, so only real changes start versions.
+    same = reduce(and_, [F.col(a).eqNullSafe(F.col(f"_last_{a}")) for a in ATTRIBUTES])
+    return marked.filter((F.col("_place") == 1) | ~same).select(*rows.columns)
+
+
 def customer_history(typed: DataFrame) -> DataFrame:
     """One row per run of equal (name, birth date, phone) in a customer's rows.
 
     Rows are ordered by order_date, then order_id, then the attributes (NULLs
-    first). To keep every window bounded, change points are first found within
-    each (customer, day), then each day's first row is compared with the
-    previous active day's last row; only change points, one per version, meet
-    the final per-customer window.
+    first). Runs are first found within each customer's hours, so that a very busy account is spread over many
+    small windows. Only the first row of each such run meets the windows that span a customer.
     """
-    attrs = [F.col(a) for a in ATTRIBUTES]
-    order = [F.col("order_date").asc(), F.col("order_id").asc_nulls_first()] + [a.asc_nulls_first() for a in attrs]
     rows = (typed.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-            .select("customer_id", "order_date", "order_id", *ATTRIBUTES).distinct())
-    # A second in which a customer landed only one attribute tuple is one row
-    # for run detection: keep its first order id. Seconds with several tuples
-    # keep every row, as runs may interleave there. A day then holds at most
-    # 86,400 rows for an account whose attributes do not change.
-    per_tuple = (rows.groupBy("customer_id", "order_date", *ATTRIBUTES)
-                 .agg(F.min(F.struct(F.col("order_id").isNotNull(), "order_id"))["order_id"].alias("order_id")))
-    tuples = per_tuple.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_tuples"))
-    single = per_tuple.join(tuples.filter(F.col("_tuples") == 1), ["customer_id", "order_date"]).drop("_tuples")
-    mixed = rows.join(tuples.filter(F.col("_tuples") > 1), ["customer_id", "order_date"], "left_semi")
-    rows = (single.unionByName(mixed)
-            .withColumn("_day", F.to_date("order_date"))
-            .withColumn("_v", F.struct(*attrs)))
-    in_day = Window.partitionBy("customer_id", "_day").orderBy(*order)
-    marked = (rows.withColumn("_prev", F.lag("_v").over(in_day))
-              .withColumn("_pos", F.row_number().over(in_day)))
-    # Per day: its first and last attribute tuples, in order.
-    bounds = marked.groupBy("customer_id", "_day").agg(
-        F.min_by("_v", "_pos").alias("_first_v"), F.max_by("_v", "_pos").alias("_last_v"))
-    across = Window.partitionBy("customer_id").orderBy("_day")
-    day_starts = bounds.select("customer_id", "_day", F.lag("_last_v").over(across).alias("_prev_day_v"))
-    candidates = marked.join(day_starts, ["customer_id", "_day"])
-    # eqNullSafe: a NULL attribute equals NULL, so only real changes start versions.
-    is_change = F.when(F.col("_pos") == 1,
-                       F.col("_prev_day_v").isNull() | ~F.col("_prev_day_v").eqNullSafe(F.col("_v"))
-                       ).otherwise(~F.col("_prev").eqNullSafe(F.col("_v")))
-    starts = candidates.filter(is_change).select("customer_id", "order_date", "order_id", *ATTRIBUTES)
-    per_customer = Window.partitionBy("customer_id").orderBy(*order)
+            .select("customer_id", "order_date", "order_id", *ATTRIBUTES, F.to_date("order_date").alias("_day"), F.hour("order_date").alias("_hour")))
+    starts = _run_starts(_run_starts(rows, "_day", "_hour").drop("_day", "_hour"))
+    per_customer = Window.partitionBy("customer_id").orderBy(*_LANDING_ORDER)
     return starts.select(
         "customer_id",
         F.row_number().over(per_customer).cast("int").alias("version"),

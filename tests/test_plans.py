@@ -38,6 +38,10 @@ def test_top_n_per_group_limits_before_the_shuffle(spark, small_tables, name):
     assert "WindowGroupLimit" in _plan(getattr(reports, name)(spark, small_tables))
 
 
+def test_customer_history_shuffles_rows_once_and_run_starts_once(spark, small_tables):
+    assert _plan(reports.customer_history(spark, small_tables)).count("Exchange hashpartitioning") == 2
+
+
 def test_filters_on_landing_day_prune_folders(spark, tmp_path, small_tables):
     from orderlake.sources.landing import land_days, read_days
     from orderlake.sources.order_log import read_raw_log
