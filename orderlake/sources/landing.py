@@ -16,18 +16,33 @@ from pyspark.sql import functions as F
 from orderlake.schema import LOG_COLUMNS, ORDER_COLUMNS
 from orderlake.sources.order_log import read_raw_log
 
+# So many files a day, on average, are few enough to leave a stored log's rows where they are.
+FILES_PER_DAY = 2
 
-def land_days(log: DataFrame, root: str) -> None:
+
+def stored_by_day(log: DataFrame) -> bool:
+    """Whether the tasks that read ``log`` from storage hold few enough days to write them without a shuffle.
+
+    That is so if the rows are stored in about the order they landed. Only their days are read. For a ``log``
+    that takes more than a scan and a filter, this would repeat its work.
+    """
+    files = log.select("log_date", F.spark_partition_id().alias("_task")).distinct().groupBy("log_date").count()
+    days, written = files.agg(F.count(F.lit(1)), F.sum("count")).first()
+    return days > 0 and written <= FILES_PER_DAY * days
+
+
+def land_days(log: DataFrame, root: str, by_day: bool = False) -> None:
     """Write a raw log (text columns plus ``log_date``) as day folders.
 
     Rows are clustered by day before the write so each day's folder gets few,
     well-filled files instead of one small file per task. The rebalance hint
     (rather than a plain repartition) lets adaptive execution split a very busy
-    day over several tasks instead of sending all of it to one.
+    day over several tasks instead of sending all of it to one. ``by_day`` tells that
+    the tasks hold few days each already (see ``stored_by_day``); then nothing is shuffled.
     """
-    (log.select(*LOG_COLUMNS)
-     .hint("rebalance", "log_date")
-     .write.mode("overwrite")
+    rows = log.select(*LOG_COLUMNS)
+    clustered = rows if by_day else rows.hint("rebalance", "log_date")
+    (clustered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd")
      .partitionBy("log_date")
@@ -79,4 +94,4 @@ def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-__all__ = ["land_days", "read_days", "rewrite_days_distinct", "ORDER_COLUMNS"]
+__all__ = ["land_days", "read_days", "rewrite_days_distinct", "stored_by_day", "ORDER_COLUMNS"]

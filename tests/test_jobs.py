@@ -18,7 +18,7 @@ from orderlake.plans import warehouse
 from orderlake.plans.latest import TABLE as CURRENT_ORDERS, merge_landed_days
 from orderlake.sources import warehouse as storage
 from orderlake.sources.catalog import register_landing
-from orderlake.sources.landing import land_days, read_days, rewrite_days_distinct
+from orderlake.sources.landing import land_days, read_days, rewrite_days_distinct, stored_by_day
 from orderlake.sources.order_log import read_order_log, read_raw_log, type_order_log
 from orderlake.streaming import ingest
 
@@ -281,3 +281,24 @@ def test_merging_landed_orders_again_writes_nothing(spark, tmp_path):
     land_days(raw_log(spark, [raw_row(ORDERS[0], log_date=dt.date(2024, 4, 9), product_number="7")]), log)
     after = {r.order_id: r.product_number for r in merge_landed_days(spark, log, root, start="2024-04-08").collect()}
     assert after == {r.order_id: r.product_number for r in merged} | {"o1": 7}
+
+
+def test_a_log_stored_by_day_lands_without_a_shuffle(spark, tmp_path):
+    days = [dt.date(2024, 4, day) for day in range(1, 9)]
+    rows = [raw_row(ORDERS[0], order_id=f"o{day}-{copy}", log_date=day) for day in days for copy in range(4)]
+    ordered, mixed = str(tmp_path / "ordered"), str(tmp_path / "mixed")
+    raw_log(spark, rows).coalesce(1).write.parquet(ordered)
+    for start in range(4):
+        raw_log(spark, rows[start::4]).coalesce(1).write.mode("append").parquet(mixed)
+    # One file a task, whatever the number of cores.
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        assert stored_by_day(read_raw_log(spark, ordered))
+        assert not stored_by_day(read_raw_log(spark, mixed))
+        landing = str(tmp_path / "landing")
+        land_days(read_raw_log(spark, ordered), landing, by_day=True)
+        assert normalize(read_raw_log(spark, landing).collect()) == normalize(raw_log(spark, rows).collect())
+        assert sum(name.endswith(".parquet") for _, _, names in os.walk(landing) for name in names) == len(days)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
