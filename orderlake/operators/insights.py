@@ -25,12 +25,19 @@ from orderlake.functions.calendar import report_date
 from orderlake.operators.aggregates import total
 from orderlake.operators.sql_base import AGE_DAYS_SQL, BAND_INSIGHT_SQL, with_star
 from orderlake.operators.star import enrich, join_dimension
+from orderlake.schema import TOTAL
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 
-def overview(fact: DataFrame) -> DataFrame:
-    """Per report_date: num_order_id, num_customer_id (exact), three totals."""
+def overview(fact: DataFrame, per_customer: DataFrame | None = None) -> DataFrame:
+    """Per report_date: num_order_id, num_customer_id (exact), three totals.
+
+    ``per_customer`` may give the ``profit_customer`` rows of the same fact where they are stored
+    already. Then these are added up, and the orders are not read and grouped again.
+    """
+    if per_customer is not None:
+        return overview_from_groups(per_customer)
     return (
         fact.groupBy(report_date("order_date").alias("report_date"))
         .agg(
@@ -41,6 +48,21 @@ def overview(fact: DataFrame) -> DataFrame:
     )
 
 
+def overview_from_groups(groups: DataFrame) -> DataFrame:
+    """The daily overview from per-(day, customer) totals.
+
+    Every customer of a day owns exactly one group, so counting the groups
+    with a customer id gives the exact distinct-customer count.
+    """
+    return groups.groupBy("report_date").agg(
+        F.sum("num_order_id").cast("bigint").alias("num_order_id"),
+        F.count("customer_id").alias("num_customer_id"),
+        F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
+        F.sum("total_cost").cast(TOTAL).alias("total_cost"),
+        F.sum("total_profit").cast(TOTAL).alias("total_profit"),
+    )
+
+
 def profit_customer(fact: DataFrame) -> DataFrame:
     """Per (report_date, customer_id): num_order_id and three totals."""
     return (

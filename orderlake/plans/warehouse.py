@@ -101,9 +101,16 @@ def insight_frames(star_tables: dict[str, DataFrame], as_of: dt.date | str | Non
 
 
 def build_insight_tables(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Rebuild and commit the three insight tables from the committed star tables."""
-    for name, frame in insight_frames(read_star(spark, root), as_of).items():
-        warehouse.write_table(frame, root, name, PARTITIONS.get(name))
+    """Rebuild and commit the three insight tables from the committed star tables.
+
+    The overview adds up the stored rows of profit_customer, so the fact is grouped by day and customer once.
+    """
+    star_tables = read_star(spark, root)
+    frames = insight_frames(star_tables, as_of)
+    warehouse.write_table(frames["profit_customer"], root, "profit_customer")
+    per_customer = warehouse.read_table(spark, root, "profit_customer")
+    warehouse.write_table(insights.overview(star_tables["dim_order"], per_customer), root, "overview")
+    warehouse.write_table(frames["profit_distribute"], root, "profit_distribute")
     return table_counts(spark, root, INSIGHT_TABLES)
 
 
@@ -150,12 +157,10 @@ def resume_warehouse_build(
     return build_warehouse(spark, log_path, root, database, as_of)
 
 
-def _days(*columns: DataFrame) -> tuple[dt.date | None, ...]:
-    """The different days in one-column tables, None for rows without one; no more than the calendar has."""
-    found = columns[0]
-    for column in columns[1:]:
-        found = found.union(column)
-    return tuple(row[0] for row in found.distinct().collect())
+def _days(rows: DataFrame) -> list[tuple[dt.date | None, ...]]:
+    """The different days in each column of ``rows``, None for rows without one; no more than the calendar has."""
+    found = rows.distinct().agg(*[F.collect_set(F.struct(column)) for column in rows.columns]).first()
+    return [tuple(day for day, in days) for days in found]
 
 
 def _ordered_on(fact: DataFrame, days: tuple[dt.date | None, ...]) -> DataFrame:
@@ -192,31 +197,36 @@ def refresh_after_landing(
     old, new_star = read_star(spark, root), star.star_schema(new_typed)
     tables = {name: warehouse.committed_segments(spark, root, name) for name in WAREHOUSE_TABLES}
 
-    def add(name: str, rows: DataFrame, day_column: str | None, days: tuple[dt.date | None, ...], sort_by: list[str] | None = None) -> None:
-        segment = warehouse.Segment(warehouse.write_version(rows, root, name, sort_by=sort_by), days)
+    def add(name: str, version: str, day_column: str | None = None, days: tuple[dt.date | None, ...] = ()) -> DataFrame:
+        """Count a written version in; its rows."""
+        segment = warehouse.Segment(version, days)
         tables[name] = (day_column or tables[name][0], [*tables[name][1], segment])
+        return spark.sql(warehouse.segments_query(root, name, None, [segment]))
 
     def current(name: str) -> DataFrame:
         return spark.sql(warehouse.segments_query(root, name, *tables[name], TABLE_COLUMNS[name]))
 
     # Days from the cutoff on may have been folded in before; their rows count as replaced.
-    before = warehouse.read_table(spark, root, "dim_order", ["order_date", "log_date"]).filter(F.col("log_date") >= first_day)
-    touched = _days(*[rows.select(report_date("order_date")) for rows in (new_typed, before)])
-    add("dim_order", stored_fact(new_typed), "log_date", _days(new_typed.select("log_date"), before.select("log_date")), ["log_date"])
-
-    touched_by_keys = [spark.createDataFrame([(day,) for day in touched], "day date")]
+    stored = warehouse.read_table(spark, root, "dim_order", [*TABLE_COLUMNS["dim_order"], "log_date"])
+    replaced = F.col("log_date") >= first_day
+    version = warehouse.write_version(stored_fact(new_typed), root, "dim_order", sort_by=["log_date"])
+    written = spark.sql(warehouse.segments_query(root, "dim_order", None, [warehouse.Segment(version)], stored.columns))
+    touched, landed = _days(written.union(stored.filter(replaced)).select(report_date("order_date").alias("ordered"), "log_date"))
+    add("dim_order", version, "log_date", landed)
+
+    # The dates of new rows are known, so only rows that stay are searched for keys with new dimension rows.
+    kept, touched_by_keys = stored.filter(~replaced | F.col("log_date").isNull()), spark.createDataFrame([(day,) for day in touched], "day date")
     for name, (key, _) in ((f"dim_{d}", spec) for d, spec in DIMENSIONS.items()):
-        segments = len(tables[name][1])
-        add(name, new_star[name].subtract(old[name]), None, ())
-        gained = spark.sql(warehouse.segments_query(root, name, None, tables[name][1][segments:], [key])).filter(F.col(key).isNotNull())
-        touched_by_keys.append(current("dim_order").join(gained, key, "left_semi").select(report_date("order_date")))
-
-    fact = current("dim_order")
-    merged = {name: current(name) for name in STAR_TABLES}
-    for names, days in ((("overview", "profit_customer"), touched), (("profit_distribute",), _days(*touched_by_keys))):
-        frames = insight_frames(merged | {"dim_order": _ordered_on(fact, days)}, as_of)
-        for name in names:
-            add(name, frames[name].select(*TABLE_COLUMNS[name]), "report_date", days)
+        gained = add(name, warehouse.write_version(new_star[name].subtract(old[name]), root, name)).select(key)
+        touched_by_keys = touched_by_keys.union(kept.join(gained, key, "left_semi").select(report_date("order_date")))
+
+    fact, merged = current("dim_order"), {name: current(name) for name in STAR_TABLES}
+    ordered = _ordered_on(fact, touched)
+    per_customer = add("profit_customer", warehouse.write_version(insights.profit_customer(ordered), root, "profit_customer"), "report_date", touched)
+    add("overview", warehouse.write_version(insights.overview(ordered, per_customer), root, "overview"), "report_date", touched)
+    days = _days(touched_by_keys)[0]
+    distributed = insights.profit_distribute(merged | {"dim_order": _ordered_on(fact, days)}, as_of)
+    add("profit_distribute", warehouse.write_version(distributed, root, "profit_distribute"), "report_date", days)
 
     warehouse.commit_tables(spark, root, tables)
     return register_warehouse(spark, root, database)

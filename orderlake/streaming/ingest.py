@@ -26,6 +26,7 @@ from orderlake.sources.order_log import type_order_log
 
 GROUP_KEYS = ["report_date", "customer_id"]
 TOTALS = ["total_revenue", "total_cost", "total_profit"]
+overview_from_groups = insights.overview_from_groups
 
 
 def read_log_stream(spark: SparkSession, log_root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -81,18 +82,3 @@ def current_profit_customer(spark: SparkSession, out_root: str) -> DataFrame:
     """The totals of every (report_date, customer_id) group over all batches."""
     return (spark.read.parquet(f"{out_root}/totals").groupBy(*GROUP_KEYS)
             .agg(F.sum("num_order_id").alias("num_order_id"), *[F.sum(c).cast(TOTAL).alias(c) for c in TOTALS]))
-
-
-def overview_from_groups(groups: DataFrame) -> DataFrame:
-    """The daily overview from per-(day, customer) totals.
-
-    Every customer of a day owns exactly one group, so counting the groups
-    with a customer id gives the exact distinct-customer count.
-    """
-    return groups.groupBy("report_date").agg(
-        F.sum("num_order_id").cast("bigint").alias("num_order_id"),
-        F.count("customer_id").alias("num_customer_id"),
-        F.sum("total_revenue").cast(TOTAL).alias("total_revenue"),
-        F.sum("total_cost").cast(TOTAL).alias("total_cost"),
-        F.sum("total_profit").cast(TOTAL).alias("total_profit"),
-    )

@@ -102,6 +102,25 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         assert _table_rows(spark, root, name) == rows, name
 
 
+def test_overview_is_added_up_from_stored_customer_totals(spark, monkeypatch):
+    """Orders without a day, a customer or a readable amount count as they do in the orders themselves."""
+    odd = [raw_row(ORDERS[0], order_id="o8", customer_id=None), raw_row(ORDERS[0], order_id="o9", order_date=None),
+           raw_row(ORDERS[1], customer_id="c9", order_date="2024-04-01 08:00:00", revenue="n/a"), raw_row(ORDERS[2]), raw_row(ORDERS[2], order_id=None)]
+    landing, root, cutoff = _scratch(), _scratch(), dt.date(2024, 4, 8)
+    log, read = _store_rows(spark).union(raw_log(spark, odd)), []
+    overview = insights.overview
+    monkeypatch.setattr(insights, "overview", lambda *args: read.append(overview(*args)) or read[-1])
+    land_days(log.filter(F.col("log_date") < F.lit(cutoff)), landing)
+    warehouse.build_warehouse(spark, landing, root, "store_totals", AS_OF)
+    built = read[-1].inputFiles()
+    land_days(log.filter(F.col("log_date") >= F.lit(cutoff)), landing)
+    warehouse.refresh_after_landing(spark, landing, root, "store_totals", cutoff, AS_OF)
+    for files in (built, read[-1].inputFiles()):
+        assert files and all("/profit_customer/" in file for file in files)
+    for name, rows in _expected(spark, landing).items():
+        assert _table_rows(spark, root, name) == rows, name
+
+
 def test_refresh_stopped_half_way_changes_nothing(spark, monkeypatch):
     landing, root = _scratch(), _scratch()
     log = _store_rows(spark)
