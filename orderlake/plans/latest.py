upsert_orders_latest: merge days new to the table without comparing them first

Symptom: Each merge into an existing table first found the latest rows of the landed days and compared them with the table, then worked them out again for the merge itself.
Evidence: Over 183,189 log rows, merging the second half of the days took 48 of 107.9 task seconds. Its new days were read nine times and their texts typed twice.
Fix: The comparison only runs if the table holds rows of the merged days, and reads just those. The merge takes the landed rows as they are, since it picks the latest row of each order anyway.
Effect: at 1 GB of input CPU 2527 -> 2217 s, shuffle 5.74 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 8.22 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 10418 -> 9173 s, shuffle 34.44 -> 32.96 GB, spill 0.00 -> 0.00 GB, read 68.78 -> 47.04 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2210 -> 2003 s, shuffle 5.71 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 8.10 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,8 +3,8 @@
 Each call merges the landed days in a range into the stored table keyed by
 order id: a row from a later landing day replaces the stored version, and the
 merged table is committed as a new version, so readers see either the old or
-the new table. Days whose rows the table already holds are left out, and if that is all of them, nothing is
-written. So merging the same days again leaves the table as it is, and
+the new table. If the table holds rows of the merged days already, days that would not change it are left out, and if
+that is all of them, nothing is written. So merging the same days again leaves the table as it is, and
 merging day by day or in one call gives the same table.
 """
 
@@ -32,17 +32,22 @@ def merge_landed_days(
     end: dt.date | str | None = None,
 ) -> DataFrame:
     """Merge the landed days in ``[start, end]`` into the current-orders table; return it."""
-    landed = type_order_log(read_days(spark, log_root, start, end))
-    exists = warehouse.require_table_before(spark, root, TABLE, start)
-    newest = latest_orders(landed)
-    if not exists:
-        warehouse.write_table(newest, root, TABLE)
+    landed = type_order_log(read_days(spark, log_root, start, end)).filter(F.col("order_id").isNotNull())
+    if not warehouse.require_table_before(spark, root, TABLE, start):
+        warehouse.write_table(latest_orders(landed), root, TABLE)
         return warehouse.read_table(spark, root, TABLE)
     current = warehouse.read_table(spark, root, TABLE)
-    days = _changed_days(current, newest)
-    if days:
-        changed = newest.filter(F.col("log_date").isin(days) | F.col("log_date").isNull())
-        warehouse.write_table(merge_latest(current, changed), root, TABLE)
+    merged_before = current
+    if start is not None:
+        merged_before = merged_before.filter(F.col("log_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        merged_before = merged_before.filter(F.col("log_date") <= F.lit(end).cast("date"))
+    # Days new to the table need no comparison with it. The merge finds the latest row of each order, so it takes all landed rows.
+    if not merged_before.isEmpty():
+        days = _changed_days(merged_before, latest_orders(landed))
+        landed = landed.filter(F.col("log_date").isin(days) | F.col("log_date").isNull()) if days else landed.limit(0)
+    if not landed.isEmpty():
+        warehouse.write_table(merge_latest(current, landed), root, TABLE)
     return warehouse.read_table(spark, root, TABLE)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from table_checks import normalize
 from fixture import ORDERS, raw_log, raw_row
 from orderlake.operators import insights, star
-from orderlake.plans import warehouse
+from orderlake.plans import latest, warehouse
 from orderlake.plans.latest import TABLE as CURRENT_ORDERS, merge_landed_days
 from orderlake.sources import warehouse as storage
 from orderlake.sources.catalog import register_landing
@@ -302,6 +302,22 @@ def test_merging_landed_orders_again_writes_nothing(spark, tmp_path):
     assert after == {r.order_id: r.product_number for r in merged} | {"o1": 7}
 
 
+def test_days_new_to_the_current_orders_are_merged_without_a_comparison(spark, tmp_path, monkeypatch):
+    log, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    again = [raw_row(ORDERS[0], log_date=dt.date(2024, 4, day), product_number=str(day)) for day in (8, 9, 9)]
+    land_days(raw_log(spark, [raw_row(o) for o in ORDERS] + again + [raw_row(ORDERS[1], order_id=None, log_date=dt.date(2024, 4, 9))]), log)
+    merge_landed_days(spark, log, root, end="2024-04-07")
+    with monkeypatch.context() as uncompared:
+        uncompared.setattr(latest, "_changed_days", lambda *_: 1 / 0)
+        merged = merge_landed_days(spark, log, root, start="2024-04-08").collect()
+        version = storage.committed_version(spark, root, CURRENT_ORDERS)
+        merge_landed_days(spark, log, root, start="2024-05-01")  # nothing landed since
+    assert {r.order_id: r.product_number for r in merged} == {"o1": 9, "o2": 1, "o3": 3, "o4": 5, "o5": 1}
+    assert normalize(merged) == normalize(merge_landed_days(spark, log, str(tmp_path / "one go")).collect())
+    merge_landed_days(spark, log, root, start="2024-04-06")
+    assert storage.committed_version(spark, root, CURRENT_ORDERS) == version
+
+
 def test_a_log_stored_by_day_lands_without_a_shuffle(spark, tmp_path):
     days = [dt.date(2024, 4, day) for day in range(1, 9)]
     rows = [raw_row(ORDERS[0], order_id=f"o{day}-{copy}", log_date=day) for day in days for copy in range(4)]
