@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,15 @@ from orderlake.sources.order_log import read_order_log, read_raw_log
 PERSONAL = ["customer_name", "birth_date", "phone_number"]
 
 
-def blank_inactive(old: DataFrame, active: DataFrame) -> DataFrame:
-    """``old`` rows, without personal data unless their customer is among the distinct ids ``active``.
+def blank_inactive(old: DataFrame, inactive: DataFrame) -> DataFrame:
+    """``old`` rows, without personal data if their customer is among the distinct ids ``inactive``.
 
     A row without a customer id belongs to nobody active, so it is blanked.
     """
-    known = active.select(F.col("customer_id").alias("_active"))
-    joined = old.join(known, F.col("customer_id") == F.col("_active"), "left")
-    blanked = {name: F.when(F.col("_active").isNotNull(), F.col(name)).alias(name) for name in PERSONAL}
+    known = inactive.select(F.col("customer_id").alias("_inactive"))
+    joined = old.join(known, F.col("customer_id") == F.col("_inactive"), "left")
+    kept = F.col("customer_id").isNotNull() & F.col("_inactive").isNull()
+    blanked = {name: F.when(kept, F.col(name)).alias(name) for name in PERSONAL}
     return joined.select(*[blanked.get(name, F.col(name)) for name in LOG_COLUMNS])
 
 
@@ -48,10 +50,17 @@ def anonymise_inactive_customers(spark: SparkSession, log_root: str, root: str,
     active = read_days(spark, log_root, start=first_kept).select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     old = read_days(spark, log_root, end=first_kept - dt.timedelta(days=1))
     named = old.filter(F.coalesce(*PERSONAL).isNotNull())
-    # One value per calendar day at most.
-    days = [row.log_date for row in named.join(active, "customer_id", "left_anti").select("log_date").distinct().collect()]
+    # Customers who still have something to blank, and where. After the first run these are few, unlike the active ones.
+    found = named.join(active, "customer_id", "left_anti").select("customer_id", "log_date").distinct().persist(StorageLevel.DISK_ONLY)
+    try:
+        # One value per calendar day at most.
+        days = [row.log_date for row in found.select("log_date").distinct().collect()]
+        if days:
+            inactive = found.select("customer_id").dropna().distinct()
+            blank_inactive(old.filter(F.col("log_date").isin(days)), inactive).write.mode("errorifexists").parquet(staging)
+    finally:
+        found.unpersist()
     if days:
-        blank_inactive(old.filter(F.col("log_date").isin(days)), active).write.mode("errorifexists").parquet(staging)
         land_days(spark.read.schema(old.schema).parquet(staging), log_root)
     warehouse.write_table(dim_customer(read_order_log(spark, log_root)), root, "dim_customer")
     return read_raw_log(spark, log_root)

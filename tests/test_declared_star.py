@@ -105,6 +105,24 @@ def test_blanking_rewrites_only_days_with_something_to_blank(spark):
     assert _files(landing) == after
 
 
+def test_only_customers_with_something_left_to_blank_are_looked_up(spark, monkeypatch):
+    as_of, old, looked_up = dt.date(2024, 4, 10), dt.date(2023, 1, 5), []
+    blank = {"customer_name": None, "birth_date": None, "phone_number": None}
+    rows = [
+        raw_row(ORDERS[0]), raw_row(ORDERS[0], order_id="x1", log_date=old),              # c1 is active
+        raw_row(ORDERS[3], order_id="x2", log_date=old, **blank),                         # c2 was blanked before
+        raw_row(ORDERS[4], order_id="x3", log_date=old, **blank | {"phone_number": "1"}),  # c3 has a phone number left
+        raw_row(ORDERS[4], order_id="x4", log_date=old, customer_id=None),
+    ]
+    blank_inactive = anonymise.blank_inactive
+    monkeypatch.setattr(anonymise, "blank_inactive", lambda log, ids: looked_up.extend(ids.collect()) or blank_inactive(log, ids))
+    landing = os.path.join(_scratch(), "landing")
+    land_days(raw_log(spark, rows), landing)
+    got = anonymise.anonymise_inactive_customers(spark, landing, _scratch(), os.path.join(_scratch(), "staging"), as_of).collect()
+    assert [row.customer_id for row in looked_up] == ["c3"]
+    assert {row.order_id for row in got if row.phone_number} == {"o1", "x1"}
+
+
 def test_blanked_log_matches_its_sql(spark, small_tables):
     landing = os.path.join(_scratch(), "landing")
     land_days(read_raw_log(spark, os.path.join(small_tables, "order_log.parquet")).filter("log_date < '2023-03-01' OR log_date > '2024-12-01'"), landing)
